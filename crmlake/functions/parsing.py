@@ -95,7 +95,7 @@ def parse_date(col) -> Column:
     """Parse a yyyy-MM-dd date, or the date part of a timestamp text."""
     text = F.trim(as_column(col))
     return F.coalesce(
-        F.try_to_date(text, F.lit("yyyy-MM-dd")),
+        F.try_to_date(text, "yyyy-MM-dd"),
         F.to_date(parse_timestamp(text)),
     )
 

@@ -57,7 +57,7 @@ class EntitySpec:
         }
 
 
-_PARSERS = {
+PARSERS = {
     "time": parse_timestamp,
     "flag": parse_flag,
     "integer": parse_int,
@@ -72,7 +72,7 @@ def type_columns(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     exprs = {}
     for kind, names in spec.typed_columns.items():
         for name in names:
-            exprs[name] = _PARSERS[kind](name)
+            exprs[name] = PARSERS[kind](name)
     for name in spec.identifiers:
         exprs[name] = normalize_identifier(name)
     return df.withColumns(exprs)

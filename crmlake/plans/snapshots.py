@@ -30,6 +30,16 @@ def publish_snapshot(
     return read_published(spark, dest)
 
 
+def publish_history(
+    spark: SparkSession, raw: DataFrame, spec: EntitySpec, destination: str | None = None
+) -> DataFrame:
+    """Publish the snapshot of an extract history given as a DataFrame."""
+    prepare(spark)
+    dest = destination or f"{published_root(spark)}/{spec.name}"
+    publish(snapshot(raw, spec), dest)
+    return read_published(spark, dest)
+
+
 def snapshot_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current state of every support case, typed."""
     return publish_snapshot(spark, source_dir, E.CASES)

@@ -8,6 +8,8 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -20,12 +22,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; jobs keep their tables under it."""
+    """The cluster's shared checkpoint folder; jobs keep their tables under it.
+
+    On a cluster the folder must be configured. A local session (tests, a
+    laptop) that names none gets a fresh folder of its own, recorded in the
+    session so every job of that session uses the same one.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder all executors share"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder all executors share")
+        root = tempfile.mkdtemp(prefix="crmlake-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     return root.rstrip("/")
 
 
