@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from crmlake.functions.text import word_set
 from crmlake.operators.similarity import near_duplicate_pairs
 from crmlake.plans import entities as E
 from crmlake.plans.inputs import current
-from crmlake.session import published_root
+from crmlake.session import ensure_checkpoint_dir, published_root
 from crmlake.sources.tables import publish
 
 log = logging.getLogger(__name__)
@@ -34,22 +34,37 @@ def run_similar_case_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return similar_case_pairs(current(spark, source_dir, E.CASES))
 
 
-def _case_text() -> F.Column:
-    return F.concat_ws(" ", F.coalesce("subject", F.lit("")), F.coalesce("description", F.lit("")))
+# Terms of a case: every word of subject and description, plus the first
+# few words of each tagged with their position. Agents start a description
+# with the topic ("bank link ...", "data correction ..."), and the tags let
+# the model weigh those opening words apart from the same words further on.
+_TERMS_SQL = (
+    "SELECT *, concat("
+    "transform(slice(description_tokens, 1, {lead}), (w, i) -> concat('d', i, ':', w)), "
+    "transform(slice(subject_tokens, 1, {lead}), (w, i) -> concat('s', i, ':', w)), "
+    "description_tokens, subject_tokens) AS terms FROM __THIS__"
+)
 
 
-def reason_pipeline(num_features: int = 1 << 18) -> Pipeline:
-    """Tokenise subject and description, hash term counts, fit multinomial Naive Bayes.
+def _with_text(cases: DataFrame) -> DataFrame:
+    return cases.fillna({"subject": "", "description": ""})
 
-    Training is one distributed aggregation of term counts per label, so it
-    scales with the data and needs no iteration.
+
+def reason_pipeline(num_features: int = 1 << 16, leading_words: int = 3) -> Pipeline:
+    """Words and position-tagged opening words, TF-IDF weighted, into multinomial logistic regression.
+
+    Feature extraction is a per-row projection; IDF and the regression are
+    distributed aggregations over the labelled cases.
     """
     return Pipeline(
         stages=[
             StringIndexer(inputCol="main_reason__c", outputCol="label", handleInvalid="error"),
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"(?U)\W+", toLowercase=True),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-            NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
+            RegexTokenizer(inputCol="subject", outputCol="subject_tokens", pattern=r"(?U)\W+", toLowercase=True),
+            RegexTokenizer(inputCol="description", outputCol="description_tokens", pattern=r"(?U)\W+", toLowercase=True),
+            SQLTransformer(statement=_TERMS_SQL.format(lead=leading_words)),
+            HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
+            IDF(inputCol="tf", outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
 
@@ -61,7 +76,7 @@ def held_out(cases: DataFrame) -> F.Column:
 
 def train_reason_classifier(cases: DataFrame) -> tuple[PipelineModel, float]:
     """Fit on labelled cases except the held-out ones; return the model and held-out accuracy."""
-    labelled = cases.where(F.col("main_reason__c").isNotNull()).withColumn("text", _case_text())
+    labelled = _with_text(cases.where(F.col("main_reason__c").isNotNull()))
     model = reason_pipeline().fit(labelled.where(~held_out(labelled)))
     scored = model.transform(labelled.where(held_out(labelled)))
     result = scored.agg(
@@ -74,7 +89,7 @@ def train_reason_classifier(cases: DataFrame) -> tuple[PipelineModel, float]:
 def predict_reasons(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """Predicted main reason for every case that has none."""
     indexer = model.stages[0]
-    unlabelled = cases.where(F.col("main_reason__c").isNull()).withColumn("text", _case_text())
+    unlabelled = _with_text(cases.where(F.col("main_reason__c").isNull()))
     features = PipelineModel(stages=model.stages[1:]).transform(unlabelled)
     named = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=indexer.labels).transform(features)
     return named.select(F.col("id").alias("caseid"), "predicted_reason")
@@ -88,7 +103,11 @@ def case_reason_classifier(cases: DataFrame) -> tuple[DataFrame, float]:
 
 def run_case_reason_classifier(spark: SparkSession, source_dir: str, destination_root: str | None = None) -> DataFrame:
     """Fill in missing case reasons; the held-out accuracy is logged and published."""
+    ensure_checkpoint_dir(spark)
+    # Training passes over the cases several times; a checkpoint keeps the
+    # snapshot from being recomputed for each pass or after a lost executor.
     cases = current(spark, source_dir, E.CASES).select("id", "casenumber", "subject", "description", "main_reason__c")
+    cases = cases.checkpoint()
     predictions, accuracy = case_reason_classifier(cases)
     log.info("case reason classifier held-out accuracy: %.4f", accuracy)
     root = destination_root or published_root(spark)
