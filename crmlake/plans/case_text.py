@@ -15,7 +15,7 @@ from crmlake.operators.similarity import near_duplicate_pairs
 from crmlake.plans import entities as E
 from crmlake.plans.inputs import current
 from crmlake.session import ensure_checkpoint_dir, published_root
-from crmlake.sources.tables import publish
+from crmlake.sources.tables import publish, refuse_input_destination
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +111,7 @@ def run_case_reason_classifier(spark: SparkSession, source_dir: str, destination
     predictions, accuracy = case_reason_classifier(cases)
     log.info("case reason classifier held-out accuracy: %.4f", accuracy)
     root = destination_root or published_root(spark)
+    refuse_input_destination(root, [source_dir])
     metrics = spark.createDataFrame([("held_out_accuracy", float(accuracy))], "metric string, value double")
     publish(metrics, f"{root}/case_reason_classifier_metrics", files=1)
     return predictions

@@ -14,7 +14,7 @@ from crmlake.plans import entities as E
 from crmlake.plans.entities import VERSION_COLUMNS, EntitySpec, snapshot, type_columns
 from crmlake.plans.quality import ingestion_date
 from crmlake.session import prepare, published_root
-from crmlake.sources.tables import publish, read_published, read_raw, refuse_input_destination, table_path
+from crmlake.sources.tables import publish, read_published, read_raw, refuse_input_destination
 
 _UTC = dt.timezone.utc
 AS_OF = dt.datetime(2023, 1, 1, tzinfo=_UTC)
@@ -68,7 +68,7 @@ def run_incremental_case_snapshot(spark: SparkSession, source_dir: str, destinat
     base_path = f"{root}/incremental_case_snapshot/loaded_before={INCREMENT_START.isoformat()}"
     next_path = f"{root}/incremental_case_snapshot/loaded_through=latest"
     for dest in (base_path, next_path):
-        refuse_input_destination(dest, [table_path(source_dir, E.CASES.table)])
+        refuse_input_destination(dest, [source_dir])
     publish(snapshot(raw.where(loaded < F.lit(INCREMENT_START)), E.CASES), base_path)
     increment = raw.where(~(loaded < F.lit(INCREMENT_START)) | loaded.isNull())
     return upsert_snapshot(spark, base_path, increment, E.CASES, next_path)

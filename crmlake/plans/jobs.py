@@ -21,7 +21,7 @@ from crmlake.plans.reports import support_cases as build_support_cases
 from crmlake.plans.reports import support_cases_enriched as build_support_cases_enriched
 from crmlake.plans.snapshots import build_snapshot, publish_snapshot
 from crmlake.session import prepare, published_root
-from crmlake.sources.tables import publish, read_published, read_raw, refuse_input_destination, table_path
+from crmlake.sources.tables import publish, read_published, read_raw, refuse_input_destination
 
 HITS_TABLE = "web_hits"
 PRODUCT_USERS_TABLE = "product_users"
@@ -40,6 +40,7 @@ def support_cases(spark: SparkSession, source_dir: str, destination_root: str |
     """Publish the case, user and record-type snapshots, then the support-case report."""
     prepare(spark)
     root = destination_root or published_root(spark)
+    refuse_input_destination(root, [source_dir])
     published = {
         spec.name: publish_snapshot(spark, source_dir, spec, f"{root}/{spec.name}")
         for spec in (E.CASES, E.USERS, E.RECORD_TYPES)
@@ -63,7 +64,7 @@ def support_cases_enriched(spark: SparkSession, source_dir: str, destination_roo
         snaps[E.ACCOUNTS.name], snaps[E.CONTACTS.name],
     )
     dest = f"{root}/support_cases_enriched"
-    refuse_input_destination(dest, [table_path(source_dir, s.table) for s in E.CRM_ENTITIES])
+    refuse_input_destination(dest, [source_dir])
     publish(report, dest)
     return read_published(spark, dest)
 
@@ -88,7 +89,7 @@ def community_hits(spark: SparkSession, source_dir: str, destination_root: str |
     """Publish the deduplicated, timed and identified clickstream table."""
     root = destination_root or published_root(spark)
     dest = f"{root}/community_hits"
-    refuse_input_destination(dest, [table_path(source_dir, t) for t in (HITS_TABLE, PRODUCT_USERS_TABLE, E.USERS.table)])
+    refuse_input_destination(dest, [source_dir])
     publish(community_hits_frame(spark, source_dir), dest, files)
     return read_published(spark, dest)
 
@@ -101,9 +102,8 @@ def refresh_all(spark: SparkSession, source_dir: str, destination_root: str | No
     """
     prepare(spark)
     root = destination_root or published_root(spark)
-    inputs = [table_path(source_dir, t) for t in (*[s.table for s in E.CRM_ENTITIES], HITS_TABLE, PRODUCT_USERS_TABLE)]
-    for name in (*[s.name for s in E.CRM_ENTITIES], "support_cases", "community_hits"):
-        refuse_input_destination(f"{root}/{name}", inputs)
+    # The raw folder is an input as a whole: nothing is published into it.
+    refuse_input_destination(root, [source_dir])
     counts: list[tuple[str, int]] = []
 
     def publish_spec(spec: EntitySpec) -> DataFrame:

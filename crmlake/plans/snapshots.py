@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crmlake.plans import entities as E
 from crmlake.plans.entities import EntitySpec, snapshot
 from crmlake.session import prepare, published_root
-from crmlake.sources.tables import publish, read_published, read_raw, refuse_input_destination, table_path
+from crmlake.sources.tables import publish, read_published, read_raw, refuse_input_destination
 
 
 def build_snapshot(spark: SparkSession, source_dir: str, spec: EntitySpec) -> DataFrame:
@@ -25,7 +25,7 @@ def publish_snapshot(
     """Replace the published snapshot of ``spec`` and return it as written."""
     prepare(spark)
     dest = destination or f"{published_root(spark)}/{spec.name}"
-    refuse_input_destination(dest, [table_path(source_dir, spec.table)])
+    refuse_input_destination(dest, [source_dir])
     publish(build_snapshot(spark, source_dir, spec), dest)
     return read_published(spark, dest)
 

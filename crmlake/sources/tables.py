@@ -54,7 +54,8 @@ def refuse_input_destination(destination: str, inputs: Iterable[str]) -> None:
     """Raise if a destination overlaps an input.
 
     Overwriting Parquet deletes before it writes, so publishing over (or
-    inside, or around) a table that the same plan reads would destroy it.
+    inside, or around) a table or folder that the same plan reads would
+    destroy or pollute it. Jobs pass their whole raw folder as an input.
     """
     dest = _norm(destination)
     for source in inputs:

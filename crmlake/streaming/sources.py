@@ -13,14 +13,18 @@ VERSION_COLUMN = "batch"
 def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a Parquet folder (or single file) as a stream with the schema of its current files.
 
-    The last path segment is given as a one-name glob, which the file source
-    accepts for a single file as well as for a folder of arriving files.
+    A folder is streamed as it is, partition folders included. A single
+    file is given to the file source as a one-name glob, which it accepts.
     """
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    current = spark.read.parquet(path)
+    reader = spark.readStream.schema(current.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    head, _, last = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{head}/{{{last}}}")
+    files = current.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/")):
+        head, _, last = path.rstrip("/").rpartition("/")
+        return reader.parquet(f"{head}/{{{last}}}")
+    return reader.parquet(path)
 
 
 def run_label(source_dir: str) -> str:
