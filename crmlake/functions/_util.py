@@ -7,3 +7,13 @@ from pyspark.sql import functions as F
 def as_column(col) -> Column:
     """Accept a column name or a Column."""
     return F.col(col) if isinstance(col, str) else col
+
+
+def quote_name(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

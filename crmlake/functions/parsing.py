@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crmlake.functions._util import as_column
+from crmlake.functions._util import as_column, quote_name, sql_string
 
 # Accepted spellings of a flag, compared after trimming and lower-casing.
 TRUE_WORDS = ("true", "t", "y", "yes", "1")
@@ -36,7 +36,9 @@ def trim_text(col) -> Column:
 
 def normalize_identifier(col) -> Column:
     """Trim and upper-case an identifier such as a GUID."""
-    return F.upper(F.trim(as_column(col)))
+    if isinstance(col, str):
+        return F.expr(f"upper(trim({quote_name(col)}))")
+    return F.upper(F.trim(col))
 
 
 def parse_timestamp(col) -> Column:
@@ -45,7 +47,13 @@ def parse_timestamp(col) -> Column:
     Zone-less text is read as UTC by appending an explicit offset, so the
     result does not depend on the session time zone.
     """
-    text = F.trim(as_column(col))
+    if isinstance(col, str):
+        text = f"trim({quote_name(col)})"
+        return F.expr(
+            f"coalesce(try_to_timestamp({text}, {sql_string(ISO_OFFSET_PATTERN)}), "
+            f"try_to_timestamp(concat({text}, '+0000'), {sql_string(PLAIN_PATTERN_WITH_ZONE)}))"
+        )
+    text = F.trim(col)
     return F.coalesce(
         F.try_to_timestamp(text, F.lit(ISO_OFFSET_PATTERN)),
         F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(PLAIN_PATTERN_WITH_ZONE)),
@@ -54,7 +62,12 @@ def parse_timestamp(col) -> Column:
 
 def parse_flag(col) -> Column:
     """Parse a flag: true/t/y/yes/1 and false/f/n/no/0 in any case, else NULL."""
-    text = F.lower(F.trim(as_column(col)))
+    if isinstance(col, str):
+        text = f"lower(trim({quote_name(col)}))"
+        yes = ", ".join(sql_string(w) for w in TRUE_WORDS)
+        no = ", ".join(sql_string(w) for w in FALSE_WORDS)
+        return F.expr(f"CASE WHEN {text} IN ({yes}) THEN true WHEN {text} IN ({no}) THEN false END")
+    text = F.lower(F.trim(col))
     return (
         F.when(text.isin(*TRUE_WORDS), F.lit(True))
         .when(text.isin(*FALSE_WORDS), F.lit(False))
@@ -62,33 +75,38 @@ def parse_flag(col) -> Column:
     )
 
 
-def _whole_number_text(col) -> Column:
-    return F.regexp_extract(F.trim(as_column(col)), _INTEGER_TEXT, 1)
+def _whole_number(col, sql_type: str) -> Column:
+    if isinstance(col, str):
+        return F.expr(f"try_cast(regexp_extract(trim({quote_name(col)}), {sql_string(_INTEGER_TEXT)}, 1) AS {sql_type})")
+    return F.regexp_extract(F.trim(col), _INTEGER_TEXT, 1).try_cast(sql_type)
 
 
 def parse_int(col) -> Column:
     """Parse a 32-bit integer, cutting off any fraction; out of range gives NULL."""
-    return _whole_number_text(col).try_cast("int")
+    return _whole_number(col, "int")
 
 
 def parse_long(col) -> Column:
     """Parse a 64-bit integer, cutting off any fraction; out of range gives NULL."""
-    return _whole_number_text(col).try_cast("bigint")
+    return _whole_number(col, "bigint")
 
 
-def _numeric_text(col) -> Column:
-    text = F.trim(as_column(col))
-    return F.when(text.rlike(_FLOAT_TEXT), text)
+def _number(col, sql_type: str) -> Column:
+    if isinstance(col, str):
+        text = f"trim({quote_name(col)})"
+        return F.expr(f"try_cast(CASE WHEN {text} RLIKE {sql_string(_FLOAT_TEXT)} THEN {text} END AS {sql_type})")
+    text = F.trim(col)
+    return F.when(text.rlike(_FLOAT_TEXT), text).try_cast(sql_type)
 
 
 def parse_float(col) -> Column:
     """Parse single precision; text that is no number (NaN, 1,234.50) gives NULL."""
-    return _numeric_text(col).try_cast("float")
+    return _number(col, "float")
 
 
 def parse_double(col) -> Column:
     """Parse double precision; text that is no number gives NULL."""
-    return _numeric_text(col).try_cast("double")
+    return _number(col, "double")
 
 
 def parse_date(col) -> Column:

@@ -10,6 +10,8 @@ after a stop simply rebuilds every table from the same inputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,23 +97,27 @@ def community_hits(spark: SparkSession, source_dir: str, destination_root: str |
 
 
 def refresh_all(spark: SparkSession, source_dir: str, destination_root: str | None = None,
-                clickstream_files: int | None = CLICKSTREAM_FILES) -> DataFrame:
+                clickstream_files: int | None = CLICKSTREAM_FILES, parallel_tables: int = 6) -> DataFrame:
     """The scheduled run: every snapshot, then both reports.
 
-    Returns one row per published table with the number of rows written.
+    The snapshots are independent, so up to ``parallel_tables`` of them are
+    published at once from driver threads; Spark runs their jobs side by
+    side, which keeps a large cluster busy while small tables finish. The
+    reports start only after every snapshot has been written. Returns one row
+    per published table with the number of rows written.
     """
     prepare(spark)
     root = destination_root or published_root(spark)
     # The raw folder is an input as a whole: nothing is published into it.
     refuse_input_destination(root, [source_dir])
-    counts: list[tuple[str, int]] = []
 
-    def publish_spec(spec: EntitySpec) -> DataFrame:
+    def publish_spec(spec: EntitySpec) -> tuple[str, int]:
         path = f"{root}/{spec.name}"
-        counts.append((spec.name, _publish_counted(snapshot(read_raw(spark, source_dir, spec.table), spec), path)))
-        return read_published(spark, path)
+        return spec.name, _publish_counted(snapshot(read_raw(spark, source_dir, spec.table), spec), path)
 
-    published = {spec.name: publish_spec(spec) for spec in E.CRM_ENTITIES}
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        counts = list(pool.map(publish_spec, E.CRM_ENTITIES))
+    published = {name: read_published(spark, f"{root}/{name}") for name, _ in counts}
 
     report = build_support_cases(
         published[E.CASES.name], published[E.USERS.name], published[E.RECORD_TYPES.name]

@@ -25,15 +25,15 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; jobs keep their tables under it.
 
     On a cluster the folder must be configured. A local session (tests, a
-    laptop) that names none gets a fresh folder of its own, recorded in the
-    session so every job of that session uses the same one.
+    laptop) that names none gets a fresh checkpoint folder of its own, which
+    every later call of that session then finds again.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} is not set; point it at a folder all executors share")
-        root = tempfile.mkdtemp(prefix="crmlake-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crmlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

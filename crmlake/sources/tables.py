@@ -24,7 +24,14 @@ def table_path(source_dir: str, table: str) -> str:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Read every version of an object, merging the schemas of all files."""
+    """Read every version of an object, merging the schemas of all files.
+
+    Merging reads every file footer in a Spark job; a history held in a
+    single file has nothing to merge, so it is read directly.
+    """
+    plain = spark.read.parquet(path)
+    if len(plain.inputFiles()) <= 1:
+        return plain
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 

@@ -26,8 +26,11 @@ from crmlake.functions import (
 
 
 def one_column(spark, values, expr, kind="string"):
+    """Apply ``expr`` by column name and by Column; both forms must agree."""
     df = spark.createDataFrame([(v,) for v in values], f"v {kind}")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    rows = df.select(expr("v").alias("by_name"), expr(F.col("v")).alias("by_column")).collect()
+    assert [r[0] for r in rows] == [r[1] for r in rows]
+    return [r[0] for r in rows]
 
 
 def test_integers_cut_fractions_and_reject_junk(spark):
