@@ -9,7 +9,7 @@ from crmlake.functions.parsing import normalize_identifier, parse_flag
 from crmlake.functions.time import hours_between
 from crmlake.operators.graph import hierarchy_roots
 from crmlake.plans import entities as E
-from crmlake.plans.inputs import current, support_case_rows
+from crmlake.plans.inputs import case_rows, case_rows_with_owner, current
 
 _WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 
@@ -183,23 +183,23 @@ def account_hierarchy_rollup(accounts: DataFrame, cases: DataFrame) -> DataFrame
 
 
 def run_resolution_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
-    return resolution_by_reason(support_case_rows(spark, source_dir))
+    return resolution_by_reason(case_rows(spark, source_dir))
 
 
 def run_daily_case_volume_local(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_case_volume_local(support_case_rows(spark, source_dir))
+    return daily_case_volume_local(case_rows(spark, source_dir))
 
 
 def run_open_case_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return open_case_backlog_daily(support_case_rows(spark, source_dir))
+    return open_case_backlog_daily(case_rows(spark, source_dir))
 
 
 def run_reopen_rate_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reopen_rate_by_reason(support_case_rows(spark, source_dir))
+    return reopen_rate_by_reason(case_rows(spark, source_dir))
 
 
 def run_owner_workload(spark: SparkSession, source_dir: str) -> DataFrame:
-    return owner_workload(support_case_rows(spark, source_dir))
+    return owner_workload(case_rows_with_owner(spark, source_dir))
 
 
 def run_first_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,7 +215,7 @@ def run_escalation_rate_by_environment(spark: SparkSession, source_dir: str) ->
 
 
 def run_case_volume_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    return case_volume_cube(support_case_rows(spark, source_dir))
+    return case_volume_cube(case_rows(spark, source_dir))
 
 
 def run_account_case_summary(spark: SparkSession, source_dir: str) -> DataFrame:

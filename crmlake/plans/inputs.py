@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crmlake.plans import entities as E
 from crmlake.plans.entities import EntitySpec
-from crmlake.plans.reports import community_hits, dedupe_hits, support_cases
+from crmlake.plans.reports import case_report_rows, community_hits, dedupe_hits, support_cases, with_case_owner
 from crmlake.plans.snapshots import build_snapshot
 from crmlake.session import prepare
 from crmlake.sources.tables import read_raw
@@ -34,6 +34,16 @@ def support_case_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def case_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The support-case report's rows and own columns, without the lookups."""
+    return case_report_rows(current(spark, source_dir, E.CASES))
+
+
+def case_rows_with_owner(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Case report rows with the owner lookup only."""
+    return with_case_owner(case_rows(spark, source_dir), current(spark, source_dir, E.USERS))
+
+
 def raw_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     return read_raw(spark, source_dir, HITS_TABLE, merge_schema=False)

@@ -47,6 +47,27 @@ SUPPORT_CASE_COLUMNS = (
 ENRICHED_COLUMNS = ("subscription", "accountcode", "external_accountid", "userid")
 
 
+def case_report_rows(cases: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
+    """The support-case report's own columns of every current case, without lookups.
+
+    The owner and record-type lookups are left joins on unique ids, so they
+    never add or remove rows; analytics that use none of their columns start
+    from here and skip both joins.
+    """
+    return cases.select(
+        *[F.col(src).alias(dst) for src, dst in SUPPORT_CASE_COLUMNS],
+        utc_to_local("createddate", zone).alias("opened_date"),
+        local_date("createddate", zone).alias("opened_datetime"),
+        utc_to_local("closeddate", zone).alias("closed_date"),
+        local_date("closeddate", zone).alias("closed_datetime"),
+    )
+
+
+def with_case_owner(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the owner's name and alias to case report rows."""
+    return attach(rows, users, "ownerid", "id", {"name": "case_owner", "alias": "case_owner_alias"})
+
+
 def support_cases(
     cases: DataFrame,
     users: DataFrame,
@@ -58,19 +79,11 @@ def support_cases(
     ``opened_date``/``closed_date`` are local wall-clock timestamps and
     ``opened_datetime``/``closed_datetime`` their calendar dates.
     """
-    picked = cases.select(*[F.col(src) for src, _ in SUPPORT_CASE_COLUMNS])
-    with_owner = attach(picked, users, "ownerid", "id", {"name": "case_owner", "alias": "case_owner_alias"})
-    with_type = attach(with_owner, record_types, "recordtypeid", "id", {"name": "case_record_type"})
-    return with_type.select(
-        *[F.col(src).alias(dst) for src, dst in SUPPORT_CASE_COLUMNS],
-        "case_owner",
-        "case_owner_alias",
-        "case_record_type",
-        utc_to_local("createddate", zone).alias("opened_date"),
-        local_date("createddate", zone).alias("opened_datetime"),
-        utc_to_local("closeddate", zone).alias("closed_date"),
-        local_date("closeddate", zone).alias("closed_datetime"),
-    )
+    rows = with_case_owner(case_report_rows(cases, zone), users)
+    rows = attach(rows, record_types, "recordtypeid", "id", {"name": "case_record_type"})
+    local = ["opened_date", "opened_datetime", "closed_date", "closed_datetime"]
+    order = [dst for _, dst in SUPPORT_CASE_COLUMNS] + ["case_owner", "case_owner_alias", "case_record_type"] + local
+    return rows.select(*order)
 
 
 def support_cases_enriched(
