@@ -29,6 +29,39 @@ _INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
 _FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?$"
 
 
+def timestamp_sql(text: str) -> str:
+    """SQL of :func:`parse_timestamp` applied to the SQL expression ``text``."""
+    t = f"trim({text})"
+    return (
+        f"coalesce(try_to_timestamp({t}, {sql_string(ISO_OFFSET_PATTERN)}), "
+        f"try_to_timestamp(concat({t}, '+0000'), {sql_string(PLAIN_PATTERN_WITH_ZONE)}))"
+    )
+
+
+def flag_sql(text: str) -> str:
+    """SQL of :func:`parse_flag` applied to the SQL expression ``text``."""
+    t = f"lower(trim({text}))"
+    yes = ", ".join(sql_string(w) for w in TRUE_WORDS)
+    no = ", ".join(sql_string(w) for w in FALSE_WORDS)
+    return f"CASE WHEN {t} IN ({yes}) THEN true WHEN {t} IN ({no}) THEN false END"
+
+
+def whole_number_sql(text: str, sql_type: str = "int") -> str:
+    """SQL of :func:`parse_int` (or the 64-bit form) applied to ``text``."""
+    return f"try_cast(regexp_extract(trim({text}), {sql_string(_INTEGER_TEXT)}, 1) AS {sql_type})"
+
+
+def number_sql(text: str, sql_type: str = "float") -> str:
+    """SQL of :func:`parse_float` (or the double form) applied to ``text``."""
+    t = f"trim({text})"
+    return f"try_cast(CASE WHEN {t} RLIKE {sql_string(_FLOAT_TEXT)} THEN {t} END AS {sql_type})"
+
+
+def amount_sql(text: str, places: int = 2) -> str:
+    """SQL of :func:`round_amount` applied to ``text``."""
+    return f"round({number_sql(text)}, {places})"
+
+
 def trim_text(col) -> Column:
     """Strip outer spaces; tabs and newlines are kept."""
     return F.trim(as_column(col))
@@ -48,11 +81,7 @@ def parse_timestamp(col) -> Column:
     result does not depend on the session time zone.
     """
     if isinstance(col, str):
-        text = f"trim({quote_name(col)})"
-        return F.expr(
-            f"coalesce(try_to_timestamp({text}, {sql_string(ISO_OFFSET_PATTERN)}), "
-            f"try_to_timestamp(concat({text}, '+0000'), {sql_string(PLAIN_PATTERN_WITH_ZONE)}))"
-        )
+        return F.expr(timestamp_sql(quote_name(col)))
     text = F.trim(col)
     return F.coalesce(
         F.try_to_timestamp(text, F.lit(ISO_OFFSET_PATTERN)),
@@ -63,10 +92,7 @@ def parse_timestamp(col) -> Column:
 def parse_flag(col) -> Column:
     """Parse a flag: true/t/y/yes/1 and false/f/n/no/0 in any case, else NULL."""
     if isinstance(col, str):
-        text = f"lower(trim({quote_name(col)}))"
-        yes = ", ".join(sql_string(w) for w in TRUE_WORDS)
-        no = ", ".join(sql_string(w) for w in FALSE_WORDS)
-        return F.expr(f"CASE WHEN {text} IN ({yes}) THEN true WHEN {text} IN ({no}) THEN false END")
+        return F.expr(flag_sql(quote_name(col)))
     text = F.lower(F.trim(col))
     return (
         F.when(text.isin(*TRUE_WORDS), F.lit(True))
@@ -77,7 +103,7 @@ def parse_flag(col) -> Column:
 
 def _whole_number(col, sql_type: str) -> Column:
     if isinstance(col, str):
-        return F.expr(f"try_cast(regexp_extract(trim({quote_name(col)}), {sql_string(_INTEGER_TEXT)}, 1) AS {sql_type})")
+        return F.expr(whole_number_sql(quote_name(col), sql_type))
     return F.regexp_extract(F.trim(col), _INTEGER_TEXT, 1).try_cast(sql_type)
 
 
@@ -93,8 +119,7 @@ def parse_long(col) -> Column:
 
 def _number(col, sql_type: str) -> Column:
     if isinstance(col, str):
-        text = f"trim({quote_name(col)})"
-        return F.expr(f"try_cast(CASE WHEN {text} RLIKE {sql_string(_FLOAT_TEXT)} THEN {text} END AS {sql_type})")
+        return F.expr(number_sql(quote_name(col), sql_type))
     text = F.trim(col)
     return F.when(text.rlike(_FLOAT_TEXT), text).try_cast(sql_type)
 

@@ -13,7 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from crmlake.functions.parsing import (
+    amount_sql,
+    flag_sql,
     normalize_identifier,
+    number_sql,
+    timestamp_sql,
+    whole_number_sql,
     parse_flag,
     parse_float,
     parse_int,
@@ -65,6 +70,15 @@ PARSERS = {
     "amount": round_amount,
 }
 
+# The same rules as SQL text over a SQL expression, for plans built in one call.
+PARSER_SQL = {
+    "time": timestamp_sql,
+    "flag": flag_sql,
+    "integer": whole_number_sql,
+    "float": number_sql,
+    "amount": amount_sql,
+}
+
 
 def type_columns(raw: DataFrame, spec: EntitySpec) -> DataFrame:
     """Apply the spec's parsers in one projection, keeping column order."""
