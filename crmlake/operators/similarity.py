@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _minhash(words: str, seed: int) -> F.Column:
-    return F.array_min(F.transform(F.col(words), lambda w: F.xxhash64(F.lit(seed), w)))
+def _minhash_sql(words: str, seed: int) -> str:
+    """Smallest seeded hash over the words: one MinHash value, as SQL."""
+    return f"array_min(transform({words}, w -> xxhash64({seed}, w)))"
 
 
 def jaccard(a: str, b: str) -> F.Column:
@@ -46,17 +47,11 @@ def near_duplicate_pairs(
     reps = sets.groupBy("words").agg(F.min("doc").alias("rep"))
     members = reps.join(sets, "words").select("doc", "rep")
 
-    signature = reps.select(
-        "rep",
-        F.posexplode(
-            F.array(
-                *[
-                    F.xxhash64(*[_minhash("words", band * rows + r) for r in range(rows)])
-                    for band in range(bands)
-                ]
-            )
-        ).alias("band", "bucket"),
+    band_keys = ", ".join(
+        "xxhash64(" + ", ".join(_minhash_sql("words", band * rows + r) for r in range(rows)) + ")"
+        for band in range(bands)
     )
+    signature = reps.selectExpr("rep", f"posexplode(array({band_keys})) AS (band, bucket)")
     left = signature.select("band", "bucket", F.col("rep").alias("rep_a"))
     right = signature.select("band", "bucket", F.col("rep").alias("rep_b"))
     candidates = (
