@@ -27,10 +27,23 @@ from crmlake.sources.tables import publish, read_published, read_raw, refuse_inp
 
 HITS_TABLE = "web_hits"
 PRODUCT_USERS_TABLE = "product_users"
-# The clickstream table is written as about this many files.
+# Consumers of the clickstream table expect about this many files when the
+# data is small.
 CLICKSTREAM_FILES = 10
 
 
+def clickstream_file_count(spark: SparkSession, source_dir: str) -> int | None:
+    """Files to spread the clickstream table over, or None to keep the plan's partitioning.
+
+    A small hit history (fewer raw files than the usual ten) is spread over
+    ten files, which costs one cheap shuffle. A large one already leaves the
+    de-duplication shuffle with many partitions; forcing it into ten files
+    would add a full shuffle of the largest table and ten oversized writers.
+    """
+    files = len(read_raw(spark, source_dir, HITS_TABLE, merge_schema=False).inputFiles())
+    return CLICKSTREAM_FILES if files < CLICKSTREAM_FILES else None
+
+
 def _publish_counted(df: DataFrame, path: str, files: int | None = None) -> int:
     """Publish ``df`` and return its row count, measured during the write."""
     observation = Observation()
@@ -86,18 +99,17 @@ def community_hits_frame(spark: SparkSession, source_dir: str, users: DataFrame
     return build_community_hits(hits, users, product_users)
 
 
-def community_hits(spark: SparkSession, source_dir: str, destination_root: str | None = None,
-                   files: int | None = CLICKSTREAM_FILES) -> DataFrame:
+def community_hits(spark: SparkSession, source_dir: str, destination_root: str | None = None) -> DataFrame:
     """Publish the deduplicated, timed and identified clickstream table."""
     root = destination_root or published_root(spark)
     dest = f"{root}/community_hits"
     refuse_input_destination(dest, [source_dir])
-    publish(community_hits_frame(spark, source_dir), dest, files)
+    publish(community_hits_frame(spark, source_dir), dest, clickstream_file_count(spark, source_dir))
     return read_published(spark, dest)
 
 
 def refresh_all(spark: SparkSession, source_dir: str, destination_root: str | None = None,
-                clickstream_files: int | None = CLICKSTREAM_FILES, parallel_tables: int = 6) -> DataFrame:
+                parallel_tables: int = 6) -> DataFrame:
     """The scheduled run: every snapshot, then both reports.
 
     The snapshots are independent, so up to ``parallel_tables`` of them are
@@ -125,6 +137,7 @@ def refresh_all(spark: SparkSession, source_dir: str, destination_root: str | No
     counts.append(("support_cases", _publish_counted(report, f"{root}/support_cases")))
 
     clicks = community_hits_frame(spark, source_dir, users=published[E.USERS.name])
-    counts.append(("community_hits", _publish_counted(clicks, f"{root}/community_hits", clickstream_files)))
+    files = clickstream_file_count(spark, source_dir)
+    counts.append(("community_hits", _publish_counted(clicks, f"{root}/community_hits", files)))
 
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
