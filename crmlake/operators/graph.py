@@ -126,13 +126,18 @@ def page_rank(
     equivalent linear system x = (1 - d)/N + d * P^T x, in which dangling
     nodes simply leak their mass; its solution is proportional to PageRank
     with uniform dangling redistribution, so normalising x to sum 1 gives the
-    ranks (Del Corso, Gulli and Romani, 2005). Each step reads the previous
-    vector once, so several steps are chained in one plan between
-    checkpoints, and no per-step driver round trip is needed. Stops when the
-    largest relative change over a chain of steps is below ``tolerance``.
+    ranks (Del Corso, Gulli and Romani, 2005).
+
+    The iterate is the inflow y, with x = (1 - d)/N + d * y. The teleport
+    part of every node's outflow is the same each step, so it is folded into
+    a fixed per-target term, and a step is one join of the links with y and
+    one aggregation per target. Steps are chained between checkpoints; the
+    largest relative change over a chain decides convergence.
     Returns ``node`` and ``rank``.
     """
     spark = edges.sparkSession
+    # The edges feed three derived tables; materialise them once.
+    edges = _checkpoint(edges.select("src", "dst", "weight"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     links = _checkpoint(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
@@ -144,28 +149,34 @@ def page_rank(
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     teleport = (1.0 - damping) / n
+    fixed = _checkpoint(
+        links.groupBy(F.col("dst").alias("node")).agg((F.lit(teleport) * F.sum("share")).alias("y"))
+    )
 
-    def step(x: DataFrame) -> DataFrame:
-        inflow = links.join(x.select(F.col("node").alias("src"), "x"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("x") * F.col("share")).alias("inflow"))
-        return nodes.join(inflow, "node", "left").select(
-            "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("x")
+    def step(y: DataFrame) -> DataFrame:
+        flow = links.join(y.select(F.col("node").alias("src"), "y"), "src").select(
+            F.col("dst").alias("node"), (F.lit(damping) * F.col("y") * F.col("share")).alias("y")
         )
+        return flow.unionByName(fixed).groupBy("node").agg(F.sum("y").alias("y"))
 
-    x = _checkpoint(nodes.select("node", F.lit(1.0 / n).alias("x")))
+    y = fixed
     for _ in range(0, max_rounds, steps_per_checkpoint):
-        nxt = x
+        nxt = y
         for _ in range(steps_per_checkpoint):
             nxt = step(nxt)
         nxt = _checkpoint(nxt)
+        x_new = F.lit(teleport) + F.lit(damping) * F.col("y")
+        x_old = F.lit(teleport) + F.lit(damping) * F.col("prev")
         change = (
-            nxt.join(x.select("node", F.col("x").alias("prev")), "node")
-            .agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x")))
+            nxt.join(y.select("node", F.col("y").alias("prev")), "node")
+            .agg(F.max(F.abs(x_new - x_old) / x_new))
             .first()[0]
         )
-        x = nxt
-        if change < tolerance:
+        y = nxt
+        if change is None or change < tolerance:
             break
+    x = nodes.join(y, "node", "left").select(
+        "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("y", F.lit(0.0))).alias("x")
+    )
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
