@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.functions.text import normalize_keyword
 from crmlake.functions.time import REPORTING_ZONE, hit_timestamp, local_date, month_start, week_start
 from crmlake.operators.graph import connected_components, page_rank
 from crmlake.operators.ranking import top_n_per_group
+from crmlake.operators.sequence import next_in_order
 from crmlake.plans.inputs import clickstream_rows, deduped_hits
 
 
@@ -67,15 +68,21 @@ def search_keyword_trends(hits: DataFrame, zone: str = REPORTING_ZONE) -> DataFr
     )
 
 
+# Hit-number buckets: a visit with a huge number of hits is spread over
+# many window partitions.
+_HIT_BUCKET = 1024
+
+
 def page_steps(hits: DataFrame) -> DataFrame:
     """Each hit paired with the next-numbered hit of the same visit."""
     pages = hits.where(
         F.col("visitId").isNotNull() & F.col("hits_hitNumber").isNotNull() & F.col("hits_page_pagePath").isNotNull()
     ).select("fullVisitorId", "visitId", "hits_hitNumber", "hits_page_pagePath")
-    order = Window.partitionBy("fullVisitorId", "visitId").orderBy("hits_hitNumber")
-    steps = pages.select(
-        F.col("hits_page_pagePath").alias("from_page"),
-        F.lead("hits_page_pagePath").over(order).alias("to_page"),
+    linked = next_in_order(
+        pages, ["fullVisitorId", "visitId"], "hits_hitNumber", ["hits_page_pagePath"], _HIT_BUCKET
+    )
+    steps = linked.select(
+        F.col("hits_page_pagePath").alias("from_page"), F.col("next_hits_page_pagePath").alias("to_page")
     )
     return steps.where(F.col("to_page").isNotNull())
 

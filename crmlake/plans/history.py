@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.functions.time import hours_between
 from crmlake.operators.columns import drop_ingestion_columns
 from crmlake.operators.latest import latest_per_key, newest_first
+from crmlake.operators.sequence import next_in_order
 from crmlake.plans import entities as E
 from crmlake.plans.entities import VERSION_COLUMNS, EntitySpec, snapshot, type_columns
 from crmlake.plans.quality import ingestion_date
@@ -88,21 +89,29 @@ def case_versions(raw_cases: DataFrame) -> DataFrame:
     return latest_per_key(typed, ["id", "lastmodifieddate"], newest_first("etlinserttime"))
 
 
+# Version buckets of 30 days: a record with a very long history is spread
+# over many window partitions.
+_VERSION_BUCKET_MICROS = 30 * 24 * 3600 * 1_000_000
+
+
+def _with_next_version(versions: DataFrame, values: list[str]) -> DataFrame:
+    timed = versions.withColumn("__t", F.unix_micros("lastmodifieddate"))
+    return next_in_order(timed, ["id"], "__t", values, _VERSION_BUCKET_MICROS).drop("__t", "next___t")
+
+
 def history_validity(raw_cases: DataFrame) -> DataFrame:
     """Validity interval of every case version; intervals of one id never overlap."""
     versions = case_versions(raw_cases).select("id", "lastmodifieddate", "status", "ownerid", "accountid", "isclosed")
-    following = Window.partitionBy("id").orderBy("lastmodifieddate")
-    return versions.select(
+    linked = _with_next_version(versions, ["lastmodifieddate"])
+    return linked.select(
         "id",
         F.col("lastmodifieddate").alias("valid_from"),
-        F.lead("lastmodifieddate").over(following).alias("valid_to"),
+        F.col("next_lastmodifieddate").alias("valid_to"),
+        F.col("next_lastmodifieddate").isNull().alias("is_current"),
         "status",
         "ownerid",
         "accountid",
         "isclosed",
-    ).select(
-        "id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
-        "status", "ownerid", "accountid", "isclosed",
     )
 
 
@@ -138,12 +147,11 @@ def status_transitions(raw_cases: DataFrame) -> DataFrame:
     versions = case_versions(raw_cases).select(
         "id", "lastmodifieddate", F.upper(F.trim("status")).alias("status")
     )
-    following = Window.partitionBy("id").orderBy("lastmodifieddate")
-    steps = versions.select(
+    steps = _with_next_version(versions, ["status", "lastmodifieddate"]).select(
         F.col("status").alias("from_status"),
-        F.lead("status").over(following).alias("to_status"),
+        F.col("next_status").alias("to_status"),
         "lastmodifieddate",
-        F.lead("lastmodifieddate").over(following).alias("next_at"),
+        F.col("next_lastmodifieddate").alias("next_at"),
     ).where(
         F.col("from_status").isNotNull()
         & F.col("to_status").isNotNull()

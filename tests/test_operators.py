@@ -158,3 +158,37 @@ def test_latest_per_key_is_one_row_per_key_idempotent_and_order_free(spark, rows
     assert got == {k: v[2] for k, v in expected.items()}
     assert {r["id"]: r["tag"] for r in again.collect()} == got
     assert {r["id"]: r["tag"] for r in twice.collect()} == got
+
+
+@pytest.mark.parametrize("width", [1, 2, 5, 1000])
+def test_next_in_order_matches_a_plain_successor_across_buckets(spark, width):
+    from crmlake.operators.sequence import next_in_order
+
+    rng = random.Random(width)
+    rows = []
+    for key in ("a", "b", "c"):
+        orders = rng.sample(range(0, 60), 25 if key == "a" else 6)
+        for o in orders:
+            rows.append((key, o, rng.choice(["x", "y", None])))
+    df = spark.createDataFrame(rows, "k string, o int, v string")
+    got = {(r["k"], r["o"]): (r["next_o"], r["next_v"]) for r in next_in_order(df, ["k"], "o", ["v"], width).collect()}
+    expected = {}
+    for key in ("a", "b", "c"):
+        mine = sorted((o, v) for k, o, v in rows if k == key)
+        for (o, _), nxt in zip(mine, mine[1:] + [(None, None)]):
+            expected[(key, o)] = nxt
+    assert got == expected
+
+
+@pytest.mark.parametrize("width", [1, 3, 1000])
+def test_min_of_later_matches_brute_force(spark, width):
+    from crmlake.operators.sequence import min_of_later
+
+    rng = random.Random(width + 100)
+    rows = [(k, o, rng.randint(0, 50)) for k in ("a", "b") for o in rng.sample(range(40), 15)]
+    df = spark.createDataFrame(rows, "k string, o int, v int")
+    got = {(r["k"], r["o"]): r["later_min"] for r in min_of_later(df, ["k"], "o", "v", width).collect()}
+    expected = {
+        (k, o): min((v2 for k2, o2, v2 in rows if k2 == k and o2 > o), default=None) for k, o, _ in rows
+    }
+    assert got == expected
