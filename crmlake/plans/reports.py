@@ -43,10 +43,6 @@ SUPPORT_CASE_COLUMNS = (
     ("recordtypeid", "recordtypeid"),
 )
 
-# Columns the enriched report adds, taken from the account and contact rows.
-ENRICHED_COLUMNS = ("subscription", "accountcode", "external_accountid", "userid")
-
-
 def case_report_rows(cases: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
     """The support-case report's own columns of every current case, without lookups.
 

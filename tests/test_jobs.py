@@ -7,7 +7,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from crmlake.plans import entities as E
 from crmlake.plans import history, jobs, snapshots

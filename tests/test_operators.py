@@ -7,7 +7,6 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from crmlake.operators import attach, clean_table, convert_types, latest_per_key, newest_first, rename_columns
 from crmlake.plans import entities as E
