@@ -102,10 +102,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Returns columns ``node`` and ``label``.
     """
     nb = _checkpoint(_undirected(edges))
+    size = nb.count()
     for _ in range(max_rounds):
         nxt = _checkpoint(_small_star(_large_star(nb)))
-        unchanged = nxt.exceptAll(nb).isEmpty() and nb.exceptAll(nxt).isEmpty()
-        nb = nxt
+        # Both edge sets are distinct, so equal sizes and no new edge mean equal sets.
+        next_size = nxt.count()
+        unchanged = next_size == size and nxt.join(nb, ["src", "dst"], "left_anti").isEmpty()
+        nb, size = nxt, next_size
         if unchanged:
             break
     else:
