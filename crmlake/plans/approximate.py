@@ -56,7 +56,7 @@ def top_search_keywords(hits: DataFrame, n: int = 20) -> DataFrame:
 
     Counts are exact: a per-keyword count is combined map-side and the global
     top-n is taken per partition before merging, so the bound of the
-    approximate contract is met with zero error at no extra cost.
+    stated error bound is met with zero error at no extra cost.
     """
     counts = (
         hits.select(normalize_keyword("hits_page_searchKeyword").alias("keyword"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some queries return.
+"""Independent SQL (DuckDB dialect) that states what some queries return.
 
 Each ``<query>.sql`` file in this folder is an independent
 formulation of a query over the raw tables, registered as views under their
@@ -14,5 +14,5 @@ SQL_DIR = Path(__file__).parent
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name to its reference SQL text."""
+    """Query name to its check SQL text."""
     return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}

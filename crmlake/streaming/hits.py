@@ -1,7 +1,7 @@
 """Streaming clickstream jobs.
 
 Hits are deduplicated by their parsed key with streaming state, without a
-watermark: the contract is that a hit counts once however late it arrives,
+watermark: a hit must count once however late it arrives,
 so keys are kept for the life of the stream. For large streams run these
 with the RocksDB state store provider, which keeps that state on local disk
 and checkpoints it incrementally.
