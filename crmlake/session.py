@@ -15,9 +15,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+# Settings every job relies on: UTC time, and adaptive execution, which picks
+# broadcast joins from measured sizes and splits skewed join partitions (a hot
+# or NULL key holding a large share of the rows) at run time.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+}
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC, which every job assumes."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Apply the session settings every job assumes."""
+    for key, value in JOB_SETTINGS.items():
+        spark.conf.set(key, value)
     return spark
 
 
