@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.functions.time import instant_day, week_start
+from crmlake.functions.time import hours_between, instant_day, week_start
 from crmlake.operators.ranking import top_n_per_group
 from crmlake.plans import entities as E
 from crmlake.plans.inputs import current
@@ -65,6 +65,39 @@ def trending_topics_weekly(assignments: DataFrame, topics: DataFrame, n: int = 5
     return top.join(names, "topicid", "left").select("week_start", "rank", "topicid", "topic_name", "assignments")
 
 
+def resolution_by_topic(assignments: DataFrame, topics: DataFrame, cases: DataFrame) -> DataFrame:
+    """Closed current cases per topic and their mean hours from creation to closing.
+
+    Each (topic, case) pair counts once however often the case was tagged
+    with the topic; cases without both times are left out. Tags are reduced
+    to distinct pairs before the join, and the join keeps only closed cases.
+    """
+    tags = (
+        live_case_assignments(assignments)
+        .where(F.col("topicid").isNotNull() & F.col("entityid").isNotNull())
+        .select("topicid", F.col("entityid").alias("caseid"))
+        .distinct()
+    )
+    closed = cases.where(F.col("createddate").isNotNull() & F.col("closeddate").isNotNull()).select(
+        F.col("id").alias("caseid"), hours_between("closeddate", "createddate").alias("hours")
+    )
+    per_topic = tags.join(closed, "caseid").groupBy("topicid").agg(
+        F.count(F.lit(1)).alias("closed_cases"), F.avg("hours").alias("avg_hours")
+    )
+    names = topics.select(F.col("id").alias("topicid"), F.col("name").alias("topic_name"))
+    return per_topic.join(names, "topicid", "left").select(
+        F.col("topicid").alias("topic_id"), "topic_name", "closed_cases", "avg_hours"
+    )
+
+
+def run_resolution_by_topic(spark: SparkSession, source_dir: str) -> DataFrame:
+    return resolution_by_topic(
+        current(spark, source_dir, E.TOPIC_ASSIGNMENTS),
+        current(spark, source_dir, E.TOPICS),
+        current(spark, source_dir, E.CASES),
+    )
+
+
 def run_topic_case_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return topic_case_counts(current(spark, source_dir, E.TOPIC_ASSIGNMENTS), current(spark, source_dir, E.TOPICS))
 
