@@ -4,9 +4,9 @@ Documents with identical word sets are grouped first; one representative per
 set goes through locality-sensitive hashing: ``bands`` x ``rows`` MinHash
 values are computed with built-in hash expressions (no Python), each band of
 ``rows`` values becomes a bucket key, and documents sharing any bucket become
-candidates. Every candidate's Jaccard index is then computed exactly from the
-word sets, so only true pairs above the threshold are returned and their
-similarity is exact. With 12 bands of 6 rows a pair at similarity 0.9 is a
+candidates, provided their sizes allow the threshold. Every candidate's
+Jaccard index is then computed exactly from the word sets, so only true
+pairs above the threshold are returned and their similarity is exact. With 12 bands of 6 rows a pair at similarity 0.9 is a
 candidate with probability above 0.9998, while a pair at 0.5 is one only 17%
 of the time, which keeps the verification join small.
 """
@@ -51,11 +51,17 @@ def near_duplicate_pairs(
         "xxhash64(" + ", ".join(_minhash_sql("words", band * rows + r) for r in range(rows)) + ")"
         for band in range(bands)
     )
-    signature = reps.selectExpr("rep", f"posexplode(array({band_keys})) AS (band, bucket)")
-    left = signature.select("band", "bucket", F.col("rep").alias("rep_a"))
-    right = signature.select("band", "bucket", F.col("rep").alias("rep_b"))
+    signature = reps.selectExpr("rep", "size(words) AS n", f"posexplode(array({band_keys})) AS (band, bucket)")
+    left = signature.select("band", "bucket", F.col("rep").alias("rep_a"), F.col("n").alias("n_a"))
+    right = signature.select("band", "bucket", F.col("rep").alias("rep_b"), F.col("n").alias("n_b"))
+    # Jaccard >= t needs the smaller set to hold at least t times the larger
+    # one's words; pairs failing that are dropped inside the bucket join.
+    sizes_fit = F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b")
     candidates = (
-        left.join(right, ["band", "bucket"]).where(F.col("rep_a") < F.col("rep_b")).select("rep_a", "rep_b").distinct()
+        left.join(right, ["band", "bucket"])
+        .where((F.col("rep_a") < F.col("rep_b")) & sizes_fit)
+        .select("rep_a", "rep_b")
+        .distinct()
     )
     words_a = reps.select(F.col("rep").alias("rep_a"), F.col("words").alias("words_a"))
     words_b = reps.select(F.col("rep").alias("rep_b"), F.col("words").alias("words_b"))
