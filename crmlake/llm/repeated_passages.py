@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmlake.llm.arrays import SPACES, mix, sequence_hashes, span_hashes, spans, text_slices
+from crmlake.llm.arrays import SPACES, grams, mix, sequence_hashes, span_hashes, spans, text_slices
 from crmlake.llm.blocks import cleaned_schema, cleaned_table, drop_spans, in_blocks, lookup, numbers, out_of_blocks, signed
 
 COUNTS = ("n_words", "n_removed")
@@ -100,13 +100,15 @@ def stretches(offsets: np.ndarray, data: np.ndarray, window: int) -> Stretches:
     row = np.repeat(np.arange(len(counts)), counts)
     at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + edges[:-1][row] + 1
 
-    names, low, high = recompress(words)
+    _, low, high = recompress(words)
     i, j = np.searchsorted(low, at), np.searchsorted(high, at + window, "right")
     symbol = np.empty(len(at), np.uint64)
     inner = i < j
-    symbol[inner] = _least(mix(names, 3), i[inner], j[inner])
+    # A symbol is told from others by all the words that decide it, so chance neighbours of common words don't meet.
+    decided = mix(sequence_hashes(words, np.maximum(low, 0), np.minimum(high, len(words))), 3)
+    symbol[inner] = _least(decided, i[inner], j[inner])
     rest = at[~inner]
-    symbol[~inner] = mix(_least(mix(words, 4), rest, rest + window), 5)
+    symbol[~inner] = _least(mix(grams(words, window // 2), 4), rest, rest + window - window // 2 + 1)
 
     new = np.ones(len(at), bool)
     new[1:] = (symbol[1:] != symbol[:-1]) | (row[1:] != row[:-1])
