@@ -5,9 +5,10 @@ sets are one class from the start. Each class gets universal-hash minima, cut
 into bands; classes that agree on a band meet in its bucket. There each is
 compared with the bucket's smallest document only, and the links found so far
 give components. Just the pairs of a bucket that lie in different components
-are still open, and all of those are compared as well. So a group of any size
-costs a number of comparisons in proportion to its members, and no link that
-could join two components is left out.
+are still open. Longer signatures, some bits of a thousand minima, are compared,
+and those that may be alike are compared in full. So a group of any size costs a
+number of comparisons in proportion to its members, and no link that could join
+two components is left out.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmlake.llm.arrays import SPACES, mix, row_grams, span_hashes, spans, text_slices
 from crmlake.llm.components import connected_components
 from crmlake.llm.storage import keep
 
+SIGNATURE_MINIMA = 1024
+SIGNATURE_BITS = 2  # of each minimum
+
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     for _, offsets, data in text_slices(texts):
@@ -41,11 +45,42 @@ def _minima(shingles: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> np.
     return least
 
 
+def _may_be_alike(percent: int) -> Column:
+    """Whether two signatures differ in no more bits than those of a pair at ``percent`` do, give or take 4 deviations."""
+    s, b = percent / 100, SIGNATURE_BITS
+    spread = SIGNATURE_MINIMA * (1 - s) * (s * b * b / 4 + b / 4)
+    words = range(SIGNATURE_MINIMA * b // 64)
+    differ = sum((F.bit_count(F.col("signature")[k].bitwiseXOR(F.col("signature_b")[k])) for k in words), F.lit(0))
+    return differ <= int(SIGNATURE_MINIMA * (1 - s) * b / 2 + 4 * spread**0.5)
+
+
+def _functions(seed: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and terms of universal hash functions."""
+    rng = np.random.default_rng(seed)
+    return rng.integers(0, 1 << 31, count, np.uint32) * np.uint32(2) + np.uint32(1), rng.integers(0, 1 << 32, count, np.uint32)
+
+
+def _signer(size: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Some bits of each of many minima, for a closer estimate than the bands give."""
+        functions, shifts = _functions(12, SIGNATURE_MINIMA), np.arange(SIGNATURE_BITS, dtype=np.uint32)
+        for batch in batches:
+            signatures = []
+            for shingles in _shingle_sets(batch.column(1), size):
+                some = (_minima(shingles, *functions) * np.uint32(0x9E3779B1)) >> np.uint32(32 - SIGNATURE_BITS)
+                signatures.append(np.packbits(some[:, None] >> shifts & np.uint32(1)).view(np.int64))
+            words = SIGNATURE_MINIMA * SIGNATURE_BITS // 64
+            ends = np.arange(0, words * len(batch) + 1, words, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *signatures]))], ["doc", "signature"]
+            )
+
+    return sign
+
+
 def _sketcher(size: int, bands: int, rows: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng = np.random.default_rng(11)
-        factors = rng.integers(0, 1 << 31, bands * rows, np.uint32) * np.uint32(2) + np.uint32(1)
-        terms = rng.integers(0, 1 << 32, bands * rows, np.uint32)
+        factors, terms = _functions(11, bands * rows)
         salts = mix(np.arange(bands, dtype=np.uint64))
         weights = mix(np.arange(rows, dtype=np.uint64), 5) | np.uint64(1)
         for batch in batches:
@@ -93,6 +128,14 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
     )
 
 
+def _open_rows(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of the buckets whose members lie in several components."""
+    part = connected_components(links).withColumnRenamed("node", "doc")
+    placed = crowded.join(part, "doc", "left").withColumn("part", F.coalesce("component", "doc"))
+    split = placed.groupBy("bucket").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first < last").select("bucket")
+    return placed.join(split, "bucket").select("bucket", "doc", "n_shingles", "part")
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -127,13 +170,12 @@ def near_duplicate_classes(
     crowded = keep(members.join(leads.drop("last"), "bucket"))
     links = keep(_links(crowded.where("doc > lead").select(F.col("lead").alias("a"), F.col("doc").alias("b")).distinct(), texts, size, percent))
 
-    part = connected_components(links)
-    placed = crowded.join(part.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
-    split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    open_rows = placed.join(split, "bucket").select("bucket", "doc", "n_shingles", "part", "lead").where("doc > lead")
-    other = open_rows.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("doc", "n_shingles", "part")))
+    rest = keep(_open_rows(crowded, links))
+    signed = texts.join(rest.select("doc").distinct(), "doc").mapInArrow(_signer(size), "doc long, signature array<long>")
+    rest = keep(rest.join(signed, "doc"))
+    other = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("doc", "n_shingles", "part", "signature")))
     sizes_fit = 100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b")
-    pairs = open_rows.join(other, "bucket").where((F.col("part") < F.col("part_b")) & sizes_fit)
+    pairs = rest.join(other, "bucket").where((F.col("part") < F.col("part_b")) & sizes_fit & _may_be_alike(percent))
     more = _links(pairs.select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct(), texts, size, percent)
 
     same_id = sketches.where("doc is not null").join(classes, "set_key").where("doc > first").select("doc", "first")
