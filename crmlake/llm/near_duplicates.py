@@ -172,10 +172,12 @@ def near_duplicate_classes(
 
     rest = keep(_open_rows(crowded, links))
     signed = texts.join(rest.select("doc").distinct(), "doc").mapInArrow(_signer(size), "doc long, signature array<long>")
-    rest = keep(rest.join(signed, "doc"))
-    other = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("doc", "n_shingles", "part", "signature")))
+    rest = keep(rest.join(signed, "doc").join(rest.groupBy("doc").agg(F.collect_set("bucket").alias("all")), "doc"))
+    other = rest.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("doc", "n_shingles", "part", "signature", "all")))
     sizes_fit = 100 * F.least("n_shingles", "n_shingles_b") >= percent * F.greatest("n_shingles", "n_shingles_b")
-    pairs = rest.join(other, "bucket").where((F.col("part") < F.col("part_b")) & sizes_fit & _may_be_alike(percent))
+    # A pair that shares several buckets comes from the first of them only.
+    once = F.array_min(F.array_intersect("all", "all_b")) == F.col("bucket")
+    pairs = rest.join(other, "bucket").where((F.col("part") < F.col("part_b")) & sizes_fit & _may_be_alike(percent) & once)
     more = _links(pairs.select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct(), texts, size, percent)
 
     same_id = sketches.where("doc is not null").join(classes, "set_key").where("doc > first").select("doc", "first")

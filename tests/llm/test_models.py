@@ -1,0 +1,54 @@
+"""Embedding links against all pairs, and held-out accuracy of the language and quality models."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from crmlake.llm.embedding_neighbours import linked_embeddings
+from crmlake.llm.language import LanguageModel, fit_languages, predict_languages
+from crmlake.llm.quality import fit_quality, quality_scores, rated_sample
+
+
+def test_embedding_links_match_all_pairs(spark):
+    rng = np.random.default_rng(1)
+    rows = []
+    for centre in rng.standard_normal((40, 16)):
+        rows += [(centre + 0.1 * rng.standard_normal(16)).tolist() for _ in range(int(rng.integers(1, 20)))]
+    rows += [rows[0], [2 * x for x in rows[0]], None, [], [0.0] * 16, [math.nan] * 16, [None, *rows[0][1:]]]
+    ids = rng.permutation(len(rows)).tolist()
+    got = {r["vec_id"]: r for r in linked_embeddings(spark.createDataFrame(list(zip(ids, rows)), "vec_id long, embedding array<double>")).collect()}
+    units = {k: np.array(v) / np.linalg.norm(v) for k, v in zip(ids, rows[:-5])}
+    linked = {k: {o for o in units if o != k and units[o] @ units[k] >= 0.9} for k in units}
+    label = {k: k for k in ids}
+    for _ in range(len(ids)):
+        new = {k: min([label[k], *(label[o] for o in linked.get(k, ()))]) for k in ids}
+        if new == label:
+            break
+        label = new
+    assert {k: (r["n_links"], r["component_id"], r["kept"]) for k, r in got.items()} == {
+        k: (len(linked.get(k, ())), label[k], label[k] == k) for k in ids
+    }
+
+
+def test_languages_of_held_out_documents(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").where("lang is not null")
+    model = fit_languages(docs.where("doc_id % 4 != 0"))
+    predicted = predict_languages(docs.where("doc_id % 4 = 0"), model).join(docs, "doc_id")
+    assert predicted.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+    odd = predict_languages(spark.createDataFrame([(1, None), (2, ""), (3, "123 !?")], "doc_id long, text string"), model)
+    assert {tuple(r)[1:] for r in odd.collect()} == {("und", 0.0)}
+    assert predict_languages(docs.limit(3), LanguageModel()).first()["lang_pred"] == "und"
+
+
+def test_quality_of_held_out_documents(spark, medium_dir):
+    docs, labels = (spark.read.parquet(f"{medium_dir}/{t}.parquet") for t in ("documents", "labels"))
+    rated = rated_sample(docs, labels)
+    model = fit_quality(rated.where("doc_id % 4 != 0"))
+    scores = rated.where("doc_id % 4 = 0").select("grade", quality_scores("text", model).alias("s"))
+    kept = {r["good"]: r["kept"] for r in scores.groupBy((F.col("grade") == 2).alias("good")).agg(F.avg((F.col("s.top_chance") >= 0.5).cast("int")).alias("kept")).collect()}
+    assert kept[True] > 0.95 and kept[False] < 0.5
+    empty = fit_quality(rated.limit(0))
+    assert docs.limit(2).select(quality_scores("text", empty)["top_chance"]).first()[0] == 1.0
