@@ -178,6 +178,8 @@ def page_rank(
         y = nxt
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change:.2e} after {max_rounds} steps")
     x = nodes.join(y, "node", "left").select(
         "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("y", F.lit(0.0))).alias("x")
     )

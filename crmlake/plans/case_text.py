@@ -78,20 +78,24 @@ def train_reason_classifier(cases: DataFrame) -> tuple[PipelineModel, float]:
     """Fit on labelled cases except the held-out ones; return the model and held-out accuracy."""
     labelled = _with_text(cases.where(F.col("main_reason__c").isNotNull()))
     model = reason_pipeline().fit(labelled.where(~held_out(labelled)))
-    scored = model.transform(labelled.where(held_out(labelled)))
+    # A reason that only held-out cases have has no label in the model; compared as text it is a miss.
+    scored = _named_reasons(model, labelled.where(held_out(labelled)))
     result = scored.agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("prediction") == F.col("label"), True)).alias("hits")
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted_reason") == F.col("main_reason__c")).alias("hits")
     ).first()
     accuracy = result["hits"] / result["n"] if result["n"] else float("nan")
     return model, accuracy
 
 
+def _named_reasons(model: PipelineModel, cases: DataFrame) -> DataFrame:
+    """Cases with the reason that the model gives them; their own is not looked at."""
+    predicted = PipelineModel(stages=model.stages[1:]).transform(cases)
+    return IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=model.stages[0].labels).transform(predicted)
+
+
 def predict_reasons(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """Predicted main reason for every case that has none."""
-    indexer = model.stages[0]
-    unlabelled = _with_text(cases.where(F.col("main_reason__c").isNull()))
-    features = PipelineModel(stages=model.stages[1:]).transform(unlabelled)
-    named = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=indexer.labels).transform(features)
+    named = _named_reasons(model, _with_text(cases.where(F.col("main_reason__c").isNull())))
     return named.select(F.col("id").alias("caseid"), "predicted_reason")
 
 
@@ -110,7 +114,7 @@ def run_case_reason_classifier(spark: SparkSession, source_dir: str, destination
     cases = cases.checkpoint()
     predictions, accuracy = case_reason_classifier(cases)
     log.info("case reason classifier held-out accuracy: %.4f", accuracy)
-    root = destination_root or published_root(spark)
+    root = destination_root or published_root(spark, source_dir)
     refuse_input_destination(root, [source_dir])
     metrics = spark.createDataFrame([("held_out_accuracy", float(accuracy))], "metric string, value double")
     publish(metrics, f"{root}/case_reason_classifier_metrics", files=1)

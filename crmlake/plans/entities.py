@@ -9,6 +9,7 @@ an object means adding a spec, not a pipeline.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,9 +20,12 @@ from crmlake.functions.parsing import (
     number_sql,
     timestamp_sql,
     whole_number_sql,
+    parse_date,
+    parse_double,
     parse_flag,
     parse_float,
     parse_int,
+    parse_long,
     parse_timestamp,
     round_amount,
 )
@@ -45,7 +49,10 @@ class EntitySpec:
     timestamps: tuple[str, ...] = ()
     flags: tuple[str, ...] = ()
     integers: tuple[str, ...] = ()
+    longs: tuple[str, ...] = ()
     floats: tuple[str, ...] = ()
+    doubles: tuple[str, ...] = ()
+    dates: tuple[str, ...] = ()
     amounts: tuple[str, ...] = ()
     identifiers: tuple[str, ...] = ()
     trim_all: bool = False
@@ -57,7 +64,10 @@ class EntitySpec:
             "time": tuple(dict.fromkeys(VERSION_COLUMNS + self.timestamps)),
             "flag": self.flags,
             "integer": self.integers,
+            "long": self.longs,
             "float": self.floats,
+            "double": self.doubles,
+            "date": self.dates,
             "amount": self.amounts,
         }
 
@@ -66,7 +76,10 @@ PARSERS = {
     "time": parse_timestamp,
     "flag": parse_flag,
     "integer": parse_int,
+    "long": parse_long,
     "float": parse_float,
+    "double": parse_double,
+    "date": parse_date,
     "amount": round_amount,
 }
 
@@ -75,7 +88,9 @@ PARSER_SQL = {
     "time": timestamp_sql,
     "flag": flag_sql,
     "integer": whole_number_sql,
+    "long": partial(whole_number_sql, sql_type="bigint"),
     "float": number_sql,
+    "double": partial(number_sql, sql_type="double"),
     "amount": amount_sql,
 }
 
@@ -178,6 +193,11 @@ ARTICLE_VERSIONS = EntitySpec(
         "lastmodifieddate", "etlinserttime", "articlecreateddate", "createddate",
         "firstpublisheddate", "lastpublisheddate",
     ),
+    flags=("islatestversion",),
+    integers=("versionnumber",),
+    longs=("viewcount__c",),
+    doubles=("averagerating__c",),
+    dates=("nextreviewdate__c",),
 )
 
 SURVEYS = EntitySpec(

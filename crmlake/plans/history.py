@@ -63,7 +63,7 @@ def upsert_snapshot(
 def run_incremental_case_snapshot(spark: SparkSession, source_dir: str, destination_root: str | None = None) -> DataFrame:
     """Publish the case snapshot of rows loaded before 2024, then merge the later rows into it."""
     prepare(spark)
-    root = destination_root or published_root(spark)
+    root = destination_root or published_root(spark, source_dir)
     raw = read_raw(spark, source_dir, E.CASES.table)
     loaded = ingestion_date()
     base_path = f"{root}/incremental_case_snapshot/loaded_before={INCREMENT_START.isoformat()}"

@@ -27,23 +27,10 @@ from crmlake.sources.tables import publish, read_published, read_raw, refuse_inp
 
 HITS_TABLE = "web_hits"
 PRODUCT_USERS_TABLE = "product_users"
-# Consumers of the clickstream table expect about this many files when the
-# data is small.
+# Consumers of the clickstream table expect about this many files.
 CLICKSTREAM_FILES = 10
 
 
-def clickstream_file_count(spark: SparkSession, source_dir: str) -> int | None:
-    """Files to spread the clickstream table over, or None to keep the plan's partitioning.
-
-    A small hit history (fewer raw files than the usual ten) is spread over
-    ten files, which costs one cheap shuffle. A large one already leaves the
-    de-duplication shuffle with many partitions; forcing it into ten files
-    would add a full shuffle of the largest table and ten oversized writers.
-    """
-    files = len(read_raw(spark, source_dir, HITS_TABLE, merge_schema=False).inputFiles())
-    return CLICKSTREAM_FILES if files < CLICKSTREAM_FILES else None
-
-
 def _publish_counted(df: DataFrame, path: str, files: int | None = None) -> int:
     """Publish ``df`` and return its row count, measured during the write."""
     observation = Observation()
@@ -54,7 +41,7 @@ def _publish_counted(df: DataFrame, path: str, files: int | None = None) -> int:
 def support_cases(spark: SparkSession, source_dir: str, destination_root: str | None = None) -> DataFrame:
     """Publish the case, user and record-type snapshots, then the support-case report."""
     prepare(spark)
-    root = destination_root or published_root(spark)
+    root = destination_root or published_root(spark, source_dir)
     refuse_input_destination(root, [source_dir])
     published = {
         spec.name: publish_snapshot(spark, source_dir, spec, f"{root}/{spec.name}")
@@ -71,7 +58,7 @@ def support_cases(spark: SparkSession, source_dir: str, destination_root: str |
 def support_cases_enriched(spark: SparkSession, source_dir: str, destination_root: str | None = None) -> DataFrame:
     """Publish the support-case report with its account and contact columns."""
     prepare(spark)
-    root = destination_root or published_root(spark)
+    root = destination_root or published_root(spark, source_dir)
     snaps = {spec.name: build_snapshot(spark, source_dir, spec)
              for spec in (E.CASES, E.USERS, E.RECORD_TYPES, E.ACCOUNTS, E.CONTACTS)}
     report = build_support_cases_enriched(
@@ -99,17 +86,22 @@ def community_hits_frame(spark: SparkSession, source_dir: str, users: DataFrame
     return build_community_hits(hits, users, product_users)
 
 
-def community_hits(spark: SparkSession, source_dir: str, destination_root: str | None = None) -> DataFrame:
-    """Publish the deduplicated, timed and identified clickstream table."""
-    root = destination_root or published_root(spark)
+def community_hits(
+    spark: SparkSession, source_dir: str, destination_root: str | None = None, files: int | None = CLICKSTREAM_FILES
+) -> DataFrame:
+    """Publish the deduplicated, timed and identified clickstream table.
+
+    It is spread over ``files`` files; None keeps the plan's own partitioning.
+    """
+    root = destination_root or published_root(spark, source_dir)
     dest = f"{root}/community_hits"
     refuse_input_destination(dest, [source_dir])
-    publish(community_hits_frame(spark, source_dir), dest, clickstream_file_count(spark, source_dir))
+    publish(community_hits_frame(spark, source_dir), dest, files)
     return read_published(spark, dest)
 
 
 def refresh_all(spark: SparkSession, source_dir: str, destination_root: str | None = None,
-                parallel_tables: int = 6) -> DataFrame:
+                parallel_tables: int = 6, clickstream_files: int | None = CLICKSTREAM_FILES) -> DataFrame:
     """The scheduled run: every snapshot, then both reports.
 
     The snapshots are independent, so up to ``parallel_tables`` of them are
@@ -119,7 +111,7 @@ def refresh_all(spark: SparkSession, source_dir: str, destination_root: str | No
     per published table with the number of rows written.
     """
     prepare(spark)
-    root = destination_root or published_root(spark)
+    root = destination_root or published_root(spark, source_dir)
     # The raw folder is an input as a whole: nothing is published into it.
     refuse_input_destination(root, [source_dir])
 
@@ -137,7 +129,6 @@ def refresh_all(spark: SparkSession, source_dir: str, destination_root: str | No
     counts.append(("support_cases", _publish_counted(report, f"{root}/support_cases")))
 
     clicks = community_hits_frame(spark, source_dir, users=published[E.USERS.name])
-    files = clickstream_file_count(spark, source_dir)
-    counts.append(("community_hits", _publish_counted(clicks, f"{root}/community_hits", files)))
+    counts.append(("community_hits", _publish_counted(clicks, f"{root}/community_hits", clickstream_files)))
 
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -20,23 +20,13 @@ def build_snapshot(spark: SparkSession, source_dir: str, spec: EntitySpec) -> Da
 
 
 def publish_snapshot(
-    spark: SparkSession, source_dir: str, spec: EntitySpec, destination: str | None = None
+    spark: SparkSession, source_dir: str, spec: EntitySpec, destination: str | None = None, files: int | None = None
 ) -> DataFrame:
-    """Replace the published snapshot of ``spec`` and return it as written."""
+    """Replace the published snapshot of ``spec``, in ``files`` files if given, and return it as written."""
     prepare(spark)
-    dest = destination or f"{published_root(spark)}/{spec.name}"
+    dest = destination or f"{published_root(spark, source_dir)}/{spec.name}"
     refuse_input_destination(dest, [source_dir])
-    publish(build_snapshot(spark, source_dir, spec), dest)
-    return read_published(spark, dest)
-
-
-def publish_history(
-    spark: SparkSession, raw: DataFrame, spec: EntitySpec, destination: str | None = None
-) -> DataFrame:
-    """Publish the snapshot of an extract history given as a DataFrame."""
-    prepare(spark)
-    dest = destination or f"{published_root(spark)}/{spec.name}"
-    publish(snapshot(raw, spec), dest)
+    publish(build_snapshot(spark, source_dir, spec), dest, files)
     return read_published(spark, dest)
 
 

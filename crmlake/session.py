@@ -8,7 +8,9 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def published_root(spark: SparkSession) -> str:
-    """Default folder for published tables."""
-    return f"{shared_root(spark)}/published"
+def source_label(source_dir: str) -> str:
+    """Folder name for what is made from one source folder."""
+    return re.sub(r"[^A-Za-z0-9._-]+", "_", source_dir.strip("/")) or "root"
+
+
+def published_root(spark: SparkSession, source_dir: str) -> str:
+    """Default folder for tables published from a source: each source has its own, so runs on others leave it alone."""
+    return f"{shared_root(spark)}/published/{source_label(source_dir)}-{zlib.crc32(source_dir.encode()):08x}"

@@ -16,15 +16,15 @@ from crmlake.functions.time import hit_timestamp
 from crmlake.plans import entities as E
 from crmlake.plans.inputs import current, product_users
 from crmlake.plans.reports import HIT_KEY, resolve_hits, typed_hits
-from crmlake.session import prepare, shared_root
+from crmlake.session import prepare, shared_root, source_label
 from crmlake.sources.tables import publish, read_published
-from crmlake.streaming.sources import latest_version, run_label, stream_table, version_path
+from crmlake.streaming.sources import latest_version, stream_table, version_path
 
 _HOUR_MICROS = 3_600_000_000
 
 
 def _folders(spark: SparkSession, name: str, source_dir: str, run: str | None) -> tuple[str, str]:
-    base = f"{shared_root(spark)}/streams/{name}/{run or run_label(source_dir)}"
+    base = f"{shared_root(spark)}/streams/{name}/{run or source_label(source_dir)}"
     return f"{base}/tables", f"{base}/checkpoint"
 
 

@@ -24,9 +24,9 @@ from crmlake.operators.columns import drop_ingestion_columns
 from crmlake.operators.latest import latest_per_key, newest_first
 from crmlake.plans import entities as E
 from crmlake.plans.entities import VERSION_COLUMNS, EntitySpec, type_columns
-from crmlake.session import prepare, shared_root
+from crmlake.session import prepare, shared_root, source_label
 from crmlake.sources.tables import publish, read_published
-from crmlake.streaming.sources import latest_version, run_label, stream_table, version_path
+from crmlake.streaming.sources import latest_version, stream_table, version_path
 
 Derived = Mapping[str, Callable[[DataFrame], DataFrame]]
 
@@ -82,7 +82,7 @@ def run_to_end(spark: SparkSession, raw_path: str, spec: EntitySpec, table_root:
 
 
 def _stream_folder(spark: SparkSession, name: str, source_dir: str, run: str | None) -> tuple[str, str]:
-    base = f"{shared_root(spark)}/streams/{name}/{run or run_label(source_dir)}"
+    base = f"{shared_root(spark)}/streams/{name}/{run or source_label(source_dir)}"
     return f"{base}/tables", f"{base}/checkpoint"
 
 

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmlake.sources.tables import read_history
+
 VERSION_COLUMN = "batch"
 
 
 def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a Parquet folder (or single file) as a stream with the schema of its current files.
+    """Read a Parquet folder (or single file) as a stream with the merged schema of its current files.
 
     A folder is streamed as it is, partition folders included. A single
     file is given to the file source as a one-name glob, which it accepts.
     """
-    current = spark.read.parquet(path)
+    current = read_history(spark, path)
     reader = spark.readStream.schema(current.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -27,11 +27,6 @@ def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.parquet(path)
 
 
-def run_label(source_dir: str) -> str:
-    """Folder name of the stream reading ``source_dir``: one checkpoint per source."""
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", source_dir.strip("/")) or "root"
-
-
 def version_path(root: str, batch_id: int) -> str:
     """Folder of one version of a streamed table."""
     return f"{root}/{VERSION_COLUMN}={batch_id:012d}"
@@ -39,6 +34,5 @@ def version_path(root: str, batch_id: int) -> str:
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete version under ``root``."""
-    versions = spark.read.parquet(root)
-    newest = versions.agg(F.max(VERSION_COLUMN)).first()[0]
-    return versions.where(F.col(VERSION_COLUMN) == newest).drop(VERSION_COLUMN)
+    newest = spark.read.parquet(root).agg(F.max(VERSION_COLUMN)).first()[0]
+    return spark.read.parquet(version_path(root, newest))

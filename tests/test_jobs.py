@@ -113,3 +113,27 @@ def test_support_cases_keep_unmatched_owners_and_open_cases(spark):
     assert out["c2"]["case_owner"] is None and out["c2"]["case_owner_alias"] is None
     assert out["c2"]["opened_datetime"] == dt.date(2019, 1, 2)
     assert out["c2"]["closed_date"] == dt.datetime(2019, 10, 27, 2, 30)
+
+
+def test_clickstream_goes_to_about_ten_files_however_many_come_in(spark, small_dir, scratch):
+    for table in ("web_hits", "product_users", "object_user"):
+        raw = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        raw.repartition(12 if table == "web_hits" else 1).write.parquet(f"{scratch}/raw/{table}.parquet")
+    jobs.community_hits(spark, f"{scratch}/raw", f"{scratch}/out")
+    assert len(parquet_files(f"{scratch}/out/community_hits")) == 10
+
+
+def test_results_of_one_source_survive_a_run_on_another(spark, small_dir, scratch):
+    spark.read.parquet(f"{small_dir}/object_topic.parquet").limit(5).write.parquet(f"{scratch}/object_topic.parquet")
+    first = snapshots.snapshot_topics(spark, small_dir)
+    n = first.count()
+    assert snapshots.snapshot_topics(spark, scratch).count() <= 5
+    assert first.count() == n > 5
+
+
+def test_specs_type_long_double_and_date_columns(spark):
+    # Made-up rows of an extract.
+    rows = [("a", "2024-01-01 00:00:00", "2024-01-02 00:00:00", "3000000000", "1.25", "2024-05-01", 1, 1, 1), ("b", None, None, "x", "x", "x", 1, 1, 1)]
+    raw = spark.createDataFrame(rows, "id string, lastmodifieddate string, etlinserttime string, n string, x string, d string, ingestionyear int, ingestionmonth int, ingestionday int")
+    got = snapshot(raw, E.EntitySpec(name="x", table="x", longs=("n",), doubles=("x",), dates=("d",)))
+    assert {r["id"]: (r["n"], r["x"], str(r["d"])) for r in got.collect()} == {"a": (3_000_000_000, 1.25, "2024-05-01"), "b": (None, None, "None")}

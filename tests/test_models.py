@@ -66,6 +66,18 @@ def test_reason_classifier_meets_held_out_accuracy(spark, medium_dir):
     assert {r["predicted_reason"] for r in rows} <= labels
 
 
+def test_a_reason_of_held_out_cases_only_counts_as_missed(spark, scratch):
+    # Made-up cases; "Rare" occurs only under a case number that ends in 0.
+    words = {"Billing": "invoice wrong amount", "Login": "password reset fails"}
+    rows = [(f"{r}{k}", f"{k}{1 + k % 9}", text, text, r) for r, text in words.items() for k in range(20)]
+    rows += [("rare", "110", "odd thing", "odd thing", "Rare"), ("open", "7", "invoice amount", "wrong invoice", None)]
+    cases = spark.createDataFrame(rows, "id string, casenumber string, subject string, description string, main_reason__c string")
+    cases.write.parquet(f"{scratch}/cases")
+    predictions, accuracy = case_text.case_reason_classifier(spark.read.parquet(f"{scratch}/cases"))
+    assert [tuple(r) for r in predictions.collect()] == [("open", "Billing")]
+    assert accuracy == 0
+
+
 def test_daily_unique_visitors_within_five_percent(spark, medium_dir):
     raw = inputs.raw_hits(spark, medium_dir)
     est = {r["day"]: r["visitors"] for r in approximate.approx_daily_unique_visitors(raw).collect()}

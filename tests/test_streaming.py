@@ -36,6 +36,18 @@ def test_case_snapshot_stream_with_restart_equals_batch(spark, small_dir, scratc
     assert _rows(again, KEY) == _rows(batch, KEY)
 
 
+def test_a_column_of_a_later_file_reaches_the_streamed_snapshot(spark, small_dir, scratch):
+    folder = f"{scratch}/incoming/object_case"
+    old, new = split_copy(spark, small_dir, "object_case", 2)
+    old.write.parquet(f"{folder}/arrival=0")
+    new.withColumn("added_later", F.lit("x")).write.parquet(f"{folder}/arrival=1")
+    for _ in range(2):  # the second time nothing has arrived
+        result = streaming_snapshots.run_to_end(spark, folder, E.CASES, f"{scratch}/tables", f"{scratch}/checkpoint")
+        assert "added_later" in result.columns
+        assert result.where("added_later = 'x'").count() > 0
+    assert _rows(result, KEY) == _rows(inputs.current(spark, small_dir, E.CASES), KEY)
+
+
 def test_hourly_counts_count_each_hit_once_whatever_the_batches(spark, small_dir):
     got = {r["hour_start"]: r["hits"] for r in streaming_hits.streaming_hits_hourly(spark, small_dir, run="hourly-test").collect()}
     expected = {
