@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from crmlake.session import ensure_checkpoint_dir
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a table to the session's checkpoint folder and go on from there."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -40,14 +41,14 @@ def hierarchy_roots(links: DataFrame, id_col: str, parent_col: str) -> DataFrame
         .otherwise(F.col("node"))
         .alias("next"),
     )
-    succ = _checkpoint(succ)
+    succ = materialize(succ)
     size = succ.count()
     rounds = max(1, math.ceil(math.log2(max(size, 2)))) + 1
 
     state = succ.select("node", F.col("next").alias("jump"), F.col("node").alias("low"))
     for _ in range(rounds):
         a, b = state.alias("a"), state.alias("b")
-        state = _checkpoint(
+        state = materialize(
             a.join(b, F.col("a.jump") == F.col("b.node")).select(
                 F.col("a.node").alias("node"),
                 F.col("b.jump").alias("jump"),
@@ -101,10 +102,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     huge degree is aggregated map-side rather than gathered in one task.
     Returns columns ``node`` and ``label``.
     """
-    nb = _checkpoint(_undirected(edges))
+    nb = materialize(_undirected(edges))
     size = nb.count()
     for _ in range(max_rounds):
-        nxt = _checkpoint(_small_star(_large_star(nb)))
+        nxt = materialize(_small_star(_large_star(nb)))
         # Both edge sets are distinct, so equal sizes and no new edge mean equal sets.
         next_size = nxt.count()
         unchanged = next_size == size and nxt.join(nb, ["src", "dst"], "left_anti").isEmpty()
@@ -140,19 +141,19 @@ def page_rank(
     """
     spark = edges.sparkSession
     # The edges feed three derived tables; materialise them once.
-    edges = _checkpoint(edges.select("src", "dst", "weight"))
+    edges = materialize(edges.select("src", "dst", "weight"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    links = _checkpoint(
+    links = materialize(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
     )
-    nodes = _checkpoint(
+    nodes = materialize(
         edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     teleport = (1.0 - damping) / n
-    fixed = _checkpoint(
+    fixed = materialize(
         links.groupBy(F.col("dst").alias("node")).agg((F.lit(teleport) * F.sum("share")).alias("y"))
     )
 
@@ -167,7 +168,7 @@ def page_rank(
         nxt = y
         for _ in range(steps_per_checkpoint):
             nxt = step(nxt)
-        nxt = _checkpoint(nxt)
+        nxt = materialize(nxt)
         x_new = F.lit(teleport) + F.lit(damping) * F.col("y")
         x_old = F.lit(teleport) + F.lit(damping) * F.col("prev")
         change = (

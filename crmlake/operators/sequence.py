@@ -2,10 +2,9 @@
 
 ``lead()`` over ``Window.partitionBy(key)`` puts every row of a key in one
 task, so a record or visit holding a third of all rows becomes one straggler.
-Here rows are partitioned by key and a bucket of the ordering value: the
-successor inside the bucket comes from ``lead()``, and the last row of each
-bucket takes the first row of the next non-empty bucket of its key, found
-from one summary row per bucket.
+Here rows are partitioned by key and a bucket of the ordering value, and
+``lead()`` answers inside the bucket. Only the first and last rows of the
+buckets meet per key, where the row after a bucket's last is the next one's first.
 """
 
 from __future__ import annotations
@@ -26,32 +25,22 @@ def next_in_order(
 ) -> DataFrame:
     """Add ``<prefix><column>`` for ``values`` taken from the next row of the same key.
 
-    ``order`` is a numeric column, unique within a key; rows with a NULL key
-    part or NULL order get no successor. ``bucket_width`` is in units of
-    ``order`` and should hold many rows of a busy key.
+    ``order`` is a numeric column, unique within a key; rows with a NULL
+    order get no successor, NULL key parts count as equal. ``bucket_width``
+    is in units of ``order`` and should hold many rows of a busy key.
     """
-    bucket = "__bucket"
-    keyed = df.withColumn(bucket, F.floor(F.col(order) / F.lit(bucket_width)))
-    inside = Window.partitionBy(*keys, bucket).orderBy(order)
     carried = [order, *values]
-    with_lead = keyed.select(
-        "*", *[F.lead(c).over(inside).alias(f"__in_{c}") for c in carried]
-    )
-    heads = keyed.groupBy(*keys, bucket).agg(
-        F.min_by(F.struct(*[F.col(c) for c in carried]), F.col(order)).alias("__head")
+    row = F.struct(*carried)
+    bucket = F.floor(F.col(order) / F.lit(bucket_width))
+    inside = Window.partitionBy(*keys, "__bucket").orderBy(order)
+    linked = df.withColumn("__bucket", bucket).select(
+        "*", F.lead(row).over(inside).alias("__next"), F.lag(order).over(inside).isNull().alias("__first")
     )
-    following = Window.partitionBy(*keys).orderBy(bucket)
-    next_heads = heads.select(*keys, bucket, F.lead("__head").over(following).alias("__next_head"))
-    joined = with_lead.join(next_heads, [*keys, bucket], "left")
-    # A successor inside the bucket exists exactly when its order is set;
-    # its other values may be NULL and must not fall through to the next bucket.
-    inside_found = F.col(f"__in_{order}").isNotNull()
-    return joined.select(
-        *df.columns,
-        *[
-            F.when(inside_found, F.col(f"__in_{c}")).otherwise(F.col(f"__next_head.{c}")).alias(f"{prefix}{c}")
-            for c in carried
-        ],
+    middle = F.col("__next").isNotNull() & ~F.col("__first")
+    borders = Window.partitionBy(*keys, F.when(middle, F.col("__bucket"))).orderBy(order)
+    following = F.when(F.col(order).isNotNull(), F.coalesce("__next", F.lead(row).over(borders)))
+    return linked.withColumn("__next", following).select(
+        *df.columns, *[F.col(f"__next.{c}").alias(f"{prefix}{c}") for c in carried]
     )
 
 

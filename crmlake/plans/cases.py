@@ -9,7 +9,7 @@ from crmlake.functions.parsing import normalize_identifier, parse_flag
 from crmlake.functions.time import hours_between
 from crmlake.operators.graph import hierarchy_roots
 from crmlake.plans import entities as E
-from crmlake.plans.inputs import case_rows, case_rows_with_owner, current
+from crmlake.plans.inputs import current, support_case_rows
 
 _WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 
@@ -38,25 +38,28 @@ def open_case_backlog_daily(report: DataFrame) -> DataFrame:
     """Cases open at the end of each local day, every day from first to last opening.
 
     Each case adds one on its opening day and removes one on its closing day
-    (or its opening day, if it closed before it opened); a running sum over
-    the calendar gives the backlog. Only per-day deltas are shuffled, and the
-    final running sum runs over days, whose number is bounded by the date
-    range rather than by the data.
+    (or its opening day, if it closed before it opened). Only the changes per
+    day are shuffled; the running sum and the days between changes come from
+    them, so their number is bounded by the date range and not by the data.
     """
-    opened = report.where(F.col("opened_datetime").isNotNull())
-    starts = opened.select(F.col("opened_datetime").alias("day"), F.lit(1).alias("delta"))
-    ends = opened.where(F.col("closed_datetime").isNotNull()).select(
-        F.greatest("closed_datetime", "opened_datetime").alias("day"), F.lit(-1).alias("delta")
-    )
-    deltas = starts.unionByName(ends).groupBy("day").agg(F.sum("delta").alias("delta"))
-    calendar = opened.agg(
-        F.min("opened_datetime").alias("first"), F.max("opened_datetime").alias("last")
-    ).select(F.explode(F.sequence("first", "last")).alias("day"))
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        calendar.join(deltas, "day", "left")
-        .select("day", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("open_cases"))
-    )
+    opened, closed = F.col("opened_datetime"), F.col("closed_datetime")
+    ends = F.when(closed.isNotNull(), F.struct(F.greatest(closed, opened).alias("day"), F.lit(-1).alias("delta")))
+    changes = report.where(opened.isNotNull()).select(
+        F.explode(F.array_compact(F.array(F.struct(opened.alias("day"), F.lit(1).alias("delta")), ends))).alias("change")
+    )
+    per_day = changes.groupBy("change.day").agg(
+        F.sum("change.delta").alias("delta"), F.max("change.delta").alias("opens")
+    )
+    by_day = Window.orderBy("day")
+    everything = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = per_day.select(
+        "day",
+        F.sum("delta").over(running).cast("bigint").alias("open_cases"),
+        F.date_sub(F.lead("day").over(by_day), 1).alias("until"),
+        F.max(F.when(F.col("opens") > 0, F.col("day"))).over(everything).alias("last"),
+    ).where("day <= last")
+    return spans.select(F.explode(F.sequence("day", F.least("until", "last"))).alias("day"), "open_cases")
 
 
 def reopen_rate_by_reason(report: DataFrame) -> DataFrame:
@@ -183,23 +186,23 @@ def account_hierarchy_rollup(accounts: DataFrame, cases: DataFrame) -> DataFrame
 
 
 def run_resolution_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
-    return resolution_by_reason(case_rows(spark, source_dir))
+    return resolution_by_reason(support_case_rows(spark, source_dir))
 
 
 def run_daily_case_volume_local(spark: SparkSession, source_dir: str) -> DataFrame:
-    return daily_case_volume_local(case_rows(spark, source_dir))
+    return daily_case_volume_local(support_case_rows(spark, source_dir))
 
 
 def run_open_case_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return open_case_backlog_daily(case_rows(spark, source_dir))
+    return open_case_backlog_daily(support_case_rows(spark, source_dir))
 
 
 def run_reopen_rate_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reopen_rate_by_reason(case_rows(spark, source_dir))
+    return reopen_rate_by_reason(support_case_rows(spark, source_dir))
 
 
 def run_owner_workload(spark: SparkSession, source_dir: str) -> DataFrame:
-    return owner_workload(case_rows_with_owner(spark, source_dir))
+    return owner_workload(support_case_rows(spark, source_dir))
 
 
 def run_first_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,7 +218,7 @@ def run_escalation_rate_by_environment(spark: SparkSession, source_dir: str) ->
 
 
 def run_case_volume_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    return case_volume_cube(case_rows(spark, source_dir))
+    return case_volume_cube(support_case_rows(spark, source_dir))
 
 
 def run_account_case_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crmlake.functions.text import normalize_keyword
 from crmlake.functions.time import REPORTING_ZONE, hit_timestamp, local_date, month_start, week_start
-from crmlake.operators.graph import connected_components, page_rank
+from crmlake.operators.graph import connected_components, materialize, page_rank
 from crmlake.operators.ranking import top_n_per_group
 from crmlake.operators.sequence import next_in_order
 from crmlake.plans.inputs import clickstream_rows, deduped_hits
@@ -105,8 +105,11 @@ def visitor_identity_clusters(hits: DataFrame) -> DataFrame:
     """Connected visitor ids and signed-in user ids, one row per visitor.
 
     Node names carry a kind prefix, visitors sorting before users, so the
-    smallest node of a cluster is its smallest visitor id.
+    smallest node of a cluster is its smallest visitor id. Repeated hits may
+    name different users, so the pairs of the hits that were kept are stored
+    once, and links and visitors both come from them.
     """
+    hits = materialize(hits.select("fullVisitorId", "userIdLong").distinct())
     visitor = F.concat(F.lit("v"), F.col("fullVisitorId"))
     user = F.concat(F.lit("w"), F.col("userIdLong"))
     links = hits.where(F.col("fullVisitorId").isNotNull() & F.col("userIdLong").isNotNull()).select(

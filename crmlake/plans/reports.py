@@ -44,12 +44,7 @@ SUPPORT_CASE_COLUMNS = (
 )
 
 def case_report_rows(cases: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:
-    """The support-case report's own columns of every current case, without lookups.
-
-    The owner and record-type lookups are left joins on unique ids, so they
-    never add or remove rows; analytics that use none of their columns start
-    from here and skip both joins.
-    """
+    """The support-case report's own columns of every current case, without lookups."""
     return cases.select(
         *[F.col(src).alias(dst) for src, dst in SUPPORT_CASE_COLUMNS],
         utc_to_local("createddate", zone).alias("opened_date"),
