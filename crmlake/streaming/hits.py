@@ -2,9 +2,9 @@
 
 Hits are deduplicated by their parsed key with streaming state, without a
 watermark: a hit must count once however late it arrives,
-so keys are kept for the life of the stream. For large streams run these
-with the RocksDB state store provider, which keeps that state on local disk
-and checkpoints it incrementally.
+so keys are kept for the life of the stream. The session settings of the jobs
+choose the RocksDB state store, which keeps that state on disk and checkpoints
+it incrementally.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.functions.time import hit_timestamp
+from crmlake.operators.graph import materialize
 from crmlake.plans import entities as E
 from crmlake.plans.inputs import current, product_users
 from crmlake.plans.reports import HIT_KEY, resolve_hits, typed_hits
@@ -81,7 +82,7 @@ def streaming_hits_hourly(spark: SparkSession, source_dir: str, run: str | None
 def streaming_community_hits(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Append enriched clickstream rows as hits stream in; return the folder once caught up.
 
-    The user snapshot and product users are fixed lookups for the run. The
+    The user snapshot, built once, and product users are fixed lookups for the run. The
     Parquet sink commits each batch in its log together with the
     checkpoint, so a restart neither loses nor repeats rows.
     """
@@ -89,7 +90,8 @@ def streaming_community_hits(spark: SparkSession, source_dir: str, run: str | No
     tables, checkpoint = _folders(spark, "streaming_community_hits", source_dir, run)
     out = f"{tables}/community_hits"
     deduped = typed_hits(stream_table(spark, _hits_path(source_dir))).dropDuplicates(list(HIT_KEY))
-    enriched = resolve_hits(deduped, current(spark, source_dir, E.USERS), product_users(spark, source_dir))
+    users = materialize(current(spark, source_dir, E.USERS).select("id", "userid__c"))
+    enriched = resolve_hits(deduped, users, product_users(spark, source_dir))
     query = (
         enriched.writeStream.format("parquet")
         .outputMode("append")

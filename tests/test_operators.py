@@ -191,3 +191,13 @@ def test_min_of_later_matches_brute_force(spark, width):
         (k, o): min((v2 for k2, o2, v2 in rows if k2 == k and o2 > o), default=None) for k, o, _ in rows
     }
     assert got == expected
+
+
+def test_next_in_order_skips_missing_orders_and_groups_missing_keys(spark):
+    from crmlake.operators.sequence import next_in_order
+
+    rows = [(None, 1, "a"), (None, 9, "b"), ("k", None, "c"), ("k", 2, None), ("k", 8, "d")]
+    found = next_in_order(spark.createDataFrame(rows, "k string, o int, v string"), ["k"], "o", ["v"], 3).collect()
+    assert {r["v"]: (r["next_o"], r["next_v"]) for r in found} == {
+        "a": (9, "b"), "b": (None, None), "c": (None, None), None: (8, "d"), "d": (None, None),
+    }
