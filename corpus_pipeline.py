@@ -41,8 +41,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, that of smallest id."""
-    surplus = near_duplicate_classes(docs.select("doc_id", "text")).where("not kept").select("doc_id")
+    """Keep one document of each group that shares 80 % of its five-word shingles, that of smallest id."""
+    surplus = near_duplicate_classes(docs.select("doc_id", "text"), size=5).where("not kept").select("doc_id")
     return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
 
 
