@@ -135,12 +135,11 @@ def parse_double(col) -> Column:
 
 
 def parse_date(col) -> Column:
-    """Parse a yyyy-MM-dd date, or the date part of a timestamp text."""
+    """Parse a date such as 2024-05-01; 2024-05 is its first day, a time after a full date is ignored."""
     text = F.trim(as_column(col))
-    return F.coalesce(
-        F.try_to_date(text, "yyyy-MM-dd"),
-        F.to_date(parse_timestamp(text)),
-    )
+    day = F.regexp_extract(text, r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2})([T ].*)?$", 1)
+    month = F.regexp_extract(text, r"^([0-9]{4}-[0-9]{2})$", 1)
+    return F.coalesce(F.try_to_date(day, "yyyy-MM-dd"), F.try_to_date(F.concat(month, F.lit("-01")), "yyyy-MM-dd"))
 
 
 def round_amount(col, places: int = 2) -> Column:

@@ -185,6 +185,31 @@ def account_hierarchy_rollup(accounts: DataFrame, cases: DataFrame) -> DataFrame
     )
 
 
+def case_sla_breaches(report: DataFrame, answer_hours: float = 24, close_hours: float = 7 * 24) -> DataFrame:
+    """Cases answered or closed after their deadline, per record type and owner.
+
+    Deadlines count from the opening; exactly on time is in time, and a case
+    without an answer (or not closed) is not late in that respect.
+    """
+    late = {
+        "answered_late": F.coalesce(hours_between("answered_date", "createddate") > answer_hours, F.lit(False)),
+        "closed_late": F.coalesce(hours_between("closeddate", "createddate") > close_hours, F.lit(False)),
+    }
+    return (
+        report.withColumns(late)
+        .groupBy("recordtypeid", "ownerid")
+        .agg(
+            # Names depend on the ids alone.
+            F.max("case_record_type").alias("case_record_type"),
+            F.max("case_owner").alias("case_owner"),
+            F.count(F.lit(1)).alias("cases"),
+            F.count_if("answered_late").alias("answered_late"),
+            F.count_if("closed_late").alias("closed_late"),
+            F.count_if(F.col("answered_late") | F.col("closed_late")).alias("breaches"),
+        )
+    )
+
+
 def run_resolution_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolution_by_reason(support_case_rows(spark, source_dir))
 
@@ -227,3 +252,7 @@ def run_account_case_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_account_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return account_hierarchy_rollup(current(spark, source_dir, E.ACCOUNTS), current(spark, source_dir, E.CASES))
+
+
+def run_case_sla_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return case_sla_breaches(support_case_rows(spark, source_dir))

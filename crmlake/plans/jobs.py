@@ -10,6 +10,7 @@ after a stop simply rebuilds every table from the same inputs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,7 +24,15 @@ from crmlake.plans.reports import support_cases as build_support_cases
 from crmlake.plans.reports import support_cases_enriched as build_support_cases_enriched
 from crmlake.plans.snapshots import build_snapshot, publish_snapshot
 from crmlake.session import prepare, published_root
-from crmlake.sources.tables import publish, read_published, read_raw, refuse_input_destination
+from crmlake.sources.tables import (
+    publish,
+    publish_catalog_table,
+    read_catalog_table,
+    read_published,
+    read_raw,
+    refuse_input_destination,
+    refuse_input_table,
+)
 
 HITS_TABLE = "web_hits"
 PRODUCT_USERS_TABLE = "product_users"
@@ -100,35 +109,81 @@ def community_hits(
     return read_published(spark, dest)
 
 
-def refresh_all(spark: SparkSession, source_dir: str, destination_root: str | None = None,
-                parallel_tables: int = 6, clickstream_files: int | None = CLICKSTREAM_FILES) -> DataFrame:
-    """The scheduled run: every snapshot, then both reports.
+def _refresh(
+    specs: Sequence[EntitySpec],
+    read: Callable[[str], DataFrame],
+    write: Callable[[DataFrame, str, bool], tuple],
+    published: Callable[[str], DataFrame],
+    parallel_tables: int,
+) -> list[tuple]:
+    """Publish every snapshot, then both reports from what was written; what ``write`` says of each table.
 
     The snapshots are independent, so up to ``parallel_tables`` of them are
     published at once from driver threads; Spark runs their jobs side by
     side, which keeps a large cluster busy while small tables finish. The
-    reports start only after every snapshot has been written. Returns one row
-    per published table with the number of rows written.
+    reports start only after every snapshot has been written. ``write`` takes
+    the rows, the table's name and whether it is the clickstream table.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        done = list(pool.map(lambda spec: write(snapshot(read(spec.table), spec), spec.name, False), specs))
+    users = published(E.USERS.name)
+    report = build_support_cases(published(E.CASES.name), users, published(E.RECORD_TYPES.name))
+    done.append(write(report, "support_cases", False))
+    clicks = build_community_hits(read(HITS_TABLE), users, read(PRODUCT_USERS_TABLE))
+    done.append(write(clicks, "community_hits", True))
+    return done
+
+
+def refresh_all(spark: SparkSession, source_dir: str, destination_root: str | None = None,
+                parallel_tables: int = 6, clickstream_files: int | None = CLICKSTREAM_FILES) -> DataFrame:
+    """The scheduled run on a folder: every snapshot, then both reports.
+
+    Returns one row per published table with the number of rows written.
     """
     prepare(spark)
     root = destination_root or published_root(spark, source_dir)
     # The raw folder is an input as a whole: nothing is published into it.
     refuse_input_destination(root, [source_dir])
 
-    def publish_spec(spec: EntitySpec) -> tuple[str, int]:
-        path = f"{root}/{spec.name}"
-        return spec.name, _publish_counted(snapshot(read_raw(spark, source_dir, spec.table), spec), path)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
-        counts = list(pool.map(publish_spec, E.CRM_ENTITIES))
-    published = {name: read_published(spark, f"{root}/{name}") for name, _ in counts}
+    def write(df: DataFrame, name: str, clickstream: bool) -> tuple[str, int]:
+        return name, _publish_counted(df, f"{root}/{name}", clickstream_files if clickstream else None)
 
-    report = build_support_cases(
-        published[E.CASES.name], published[E.USERS.name], published[E.RECORD_TYPES.name]
+    counts = _refresh(
+        E.CRM_ENTITIES, lambda table: read_raw(spark, source_dir, table), write,
+        lambda name: read_published(spark, f"{root}/{name}"), parallel_tables,
     )
-    counts.append(("support_cases", _publish_counted(report, f"{root}/support_cases")))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
-    clicks = community_hits_frame(spark, source_dir, users=published[E.USERS.name])
-    counts.append(("community_hits", _publish_counted(clicks, f"{root}/community_hits", clickstream_files)))
 
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+# Every raw table that the run on catalog tables reads.
+CATALOG_INPUTS = (*(spec.table for spec in E.ALL_ENTITIES), HITS_TABLE, PRODUCT_USERS_TABLE)
+
+
+def refresh_from_catalog(
+    spark: SparkSession, raw_database: str, domain_database: str, input_names: Mapping[str, str] | None = None,
+    parallel_tables: int = 6, crm_files: int | None = 1, clickstream_files: int | None = CLICKSTREAM_FILES,
+) -> DataFrame:
+    """The scheduled run on catalog tables, knowledge-article versions included.
+
+    Inputs are read from ``raw_database`` by name; ``input_names`` maps a raw
+    table to its name there where that differs. Each published table replaces
+    the one of its name in ``domain_database``. CRM tables are written as one
+    file each, as their consumers expect: pass another count, or None for the
+    plan's own partitioning, where they are large. Returns one row per
+    published table with its rows and data files.
+    """
+    prepare(spark)
+    names = {table: (input_names or {}).get(table, table) for table in CATALOG_INPUTS}
+    for name in (*(spec.name for spec in E.ALL_ENTITIES), "support_cases", "community_hits"):
+        refuse_input_table(spark, domain_database, name, [(raw_database, source) for source in names.values()])
+
+    def write(df: DataFrame, name: str, clickstream: bool) -> tuple[str, int, int]:
+        publish_catalog_table(df, domain_database, name, clickstream_files if clickstream else crm_files)
+        written = read_catalog_table(spark, domain_database, name)
+        return name, written.count(), len(written.inputFiles())
+
+    counts = _refresh(
+        E.ALL_ENTITIES, lambda table: read_catalog_table(spark, raw_database, names[table]), write,
+        lambda name: read_catalog_table(spark, domain_database, name), parallel_tables,
+    )
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, file_count bigint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.functions.time import instant_day, month_start
+from crmlake.functions.time import hours_between, instant_day, month_start
 from crmlake.plans import entities as E
 from crmlake.plans.inputs import current
 
@@ -72,6 +72,27 @@ def survey_flag_mismatches(surveys: DataFrame) -> DataFrame:
     )
 
 
+def survey_response_latency(surveys: DataFrame, cases: DataFrame) -> DataFrame:
+    """Hours from closing a case to the creation of its survey, per case owner and UTC month.
+
+    Surveys created before the case closed are counted, but not timed.
+    """
+    closed = cases.where(F.col("closeddate").isNotNull()).select(F.col("id").alias("case__c"), "ownerid", "closeddate")
+    created = live_surveys(surveys).where(F.col("createddate").isNotNull()).select("case__c", "createddate")
+    timed = created.join(closed, "case__c").withColumn("hours", hours_between("createddate", "closeddate"))
+    after = F.when(F.col("hours") >= 0, F.col("hours"))
+    return timed.groupBy("ownerid", month_start(instant_day("createddate")).alias("month")).agg(
+        F.count(F.lit(1)).alias("surveys"),
+        F.count_if(F.col("hours") < 0).alias("before_closing"),
+        F.avg(after).alias("avg_hours"),
+        F.max(after).alias("max_hours"),
+    )
+
+
+def run_survey_response_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return survey_response_latency(current(spark, source_dir, E.SURVEYS), current(spark, source_dir, E.CASES))
+
+
 def run_nps_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return nps_by_month(current(spark, source_dir, E.SURVEYS))
 

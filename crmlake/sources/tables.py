@@ -72,3 +72,25 @@ def publish(df: DataFrame, path: str, files: int | None = None) -> None:
     """
     out = df.repartition(files) if files else df
     out.write.mode("overwrite").parquet(path)
+
+
+def publish_catalog_table(df: DataFrame, database: str, table: str, files: int | None = None) -> None:
+    """Replace a catalog table with the rows of ``df`` as Parquet; ``files`` as in :func:`publish`."""
+    out = df.repartition(files) if files else df
+    out.write.format("parquet").mode("overwrite").saveAsTable(f"{database}.{table}")
+
+
+def _catalog_location(spark: SparkSession, database: str, table: str) -> str | None:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{table}").where("col_name = 'Location'").first()
+    return described["data_type"] if described else None
+
+
+def refuse_input_table(spark: SparkSession, database: str, table: str, inputs: Iterable[tuple[str, str]]) -> None:
+    """Raise if a catalog table to be replaced is one of the inputs, by name or by place."""
+    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
+    for source in inputs:
+        if (database.lower(), table.lower()) == tuple(part.lower() for part in source):
+            raise ValueError(f"destination {database}.{table} is an input")
+        location = _catalog_location(spark, *source)
+        if location:
+            refuse_input_destination(folder, [location])
