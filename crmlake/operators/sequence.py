@@ -55,17 +55,21 @@ def min_of_later(
     """Add ``name``: the smallest ``value`` among rows of the same key with a greater ``order``.
 
     ``order`` is numeric and unique within a key. Within a bucket a running
-    minimum over the following rows answers; later buckets contribute their
-    precomputed minimum, found from one summary row per bucket.
+    minimum over the following rows answers. The first row of each bucket
+    carries the bucket's minimum; only these rows meet per key, and pass what
+    the later buckets hold on to their own bucket. ``df`` is read once.
     """
-    bucket = "__bucket"
-    keyed = df.withColumn(bucket, F.floor(F.col(order) / F.lit(bucket_width)))
-    inside = (
-        Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    later_rows = (1, Window.unboundedFollowing)
+    bucket = [*keys, "__bucket"]
+    inside = Window.partitionBy(*bucket).orderBy(order)
+    running = df.withColumn("__bucket", F.floor(F.col(order) / F.lit(bucket_width))).select(
+        "*",
+        F.min(value).over(inside.rowsBetween(*later_rows)).alias("__inside"),
+        F.when(F.lag(order).over(inside).isNull(), F.struct(
+            F.min(value).over(inside.rowsBetween(0, Window.unboundedFollowing)).alias("lowest")
+        )).alias("__first"),
     )
-    with_inside = keyed.withColumn("__in_min", F.min(value).over(inside))
-    per_bucket = keyed.groupBy(*keys, bucket).agg(F.min(value).alias("__bucket_min"))
-    later = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
-    later_buckets = per_bucket.select(*keys, bucket, F.min("__bucket_min").over(later).alias("__later_min"))
-    joined = with_inside.join(later_buckets, [*keys, bucket], "left")
-    return joined.select(*df.columns, F.least("__in_min", "__later_min").alias(name))
+    firsts = Window.partitionBy(*keys, F.when(F.col("__first").isNull(), F.col("__bucket"))).orderBy(order)
+    later = running.withColumn("__later", F.min("__first.lowest").over(firsts.rowsBetween(*later_rows)))
+    passed_on = F.min("__later").over(Window.partitionBy(*bucket))
+    return later.select(*df.columns, F.least("__inside", passed_on).alias(name))

@@ -47,7 +47,7 @@ def test_repeats_tell_null_from_empty_text_and_reloads_from_exact_repeats(spark)
     assert rows(extract_repeats(digests)) == [("t", 7, 1, 2, 3, 2)]
 
 
-def test_a_row_is_late_after_a_newer_version_was_loaded(spark):
+def test_a_row_is_late_after_a_newer_version_was_loaded(spark, scratch):
     times = [
         ("t", "a", "2024-01-01 00:00:00", "2024-03-01 12:00:00"),  # late: the February version came first
         ("t", "a", "2024-02-01 00:00:00", "2024-02-02 00:00:00"),
@@ -59,6 +59,9 @@ def test_a_row_is_late_after_a_newer_version_was_loaded(spark):
     frame = spark.createDataFrame(times, "table_name string, id string, lmd string, eti string")
     typed = frame.selectExpr("table_name", "id", "timestamp(lmd) lmd", "timestamp(eti) eti")
     assert rows(late_rows(typed)) == [("t", 1, 1, 60 * 24 + 12.0)]
+    typed.write.parquet(f"{scratch}/times")
+    plan = late_rows(spark.read.parquet(f"{scratch}/times"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
 
 
 def test_visitors_with_a_common_user_are_one_cluster(spark):
