@@ -36,7 +36,7 @@ def _cleaned(docs: DataFrame, cleaned: DataFrame, total: str, removed: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each run of lines where it comes first."""
+    """Keep each line where it comes first."""
     return _cleaned(docs, remove_repeated_lines(docs), "n_lines", "n_removed_lines")
 
 

@@ -51,7 +51,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, chance: float = 0.5) -> Dat
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the runs of lines that came before, and how many lines it lost."""
+    """Every document without the lines that came before, and how many lines it lost."""
     return remove_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 

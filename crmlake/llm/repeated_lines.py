@@ -1,10 +1,9 @@
-"""Removal of repeated runs of lines, found by winnowing.
+"""Removal of repeated lines: each line stays only where the corpus has it first.
 
-Every run of ``size`` lines has a hash. Of each ``window`` neighbouring hashes
-the least is a fingerprint, so two texts that share ``size + window - 1`` lines
-in a row share a fingerprint, at well under one per line. Spark joins each
-fingerprint with its first position in the corpus; from there a match is
-extended both ways, and the later copy is deleted.
+Every line has a hash. Spark finds the first position of each hash in the
+corpus; each block of texts then gets the first positions of those of its lines
+that it has more than once or that come first elsewhere, and deletes all other
+copies. A repeated run of lines goes with its lines, however short it is.
 """
 
 from __future__ import annotations
@@ -14,121 +13,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmlake.llm.arrays import NEWLINES, grams, mix, span_hashes, spans, text_slices
+from crmlake.llm.arrays import NEWLINES, span_hashes, spans, text_slices
 from crmlake.llm.blocks import cleaned_schema, cleaned_table, drop_spans, in_blocks, lookup, numbers, out_of_blocks, signed
 
 COUNTS = ("n_lines", "n_removed_lines")
 
 
-def _fingerprints(lines: np.ndarray, bounds: np.ndarray, size: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, place and hash of the window minima over the rows' runs of lines."""
-    counts = np.maximum(np.diff(bounds) - size + 1, 0)
-    row = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + bounds[:-1][row]
-    hashes = grams(lines, size)[place] if len(place) else np.empty(0, np.uint64)
-    # A hash is chosen if it is the least of any window that holds it; a text with fewer hashes is one window.
-    chosen = np.zeros(len(hashes), bool)
-    first, last = (np.cumsum(counts) - counts)[row], np.cumsum(counts)[row]
-    start = np.minimum(np.arange(len(hashes)), np.maximum(last - window, first))
-    least, at = np.full(len(hashes), np.iinfo(np.uint64).max), start.copy()
-    for k in range(window):
-        near = start + k
-        better = (near < last) & (hashes[np.minimum(near, len(hashes) - 1)] < least) if len(hashes) else near > 0
-        least[better], at[better] = hashes[near[better]], near[better]
-    chosen[at] = True
-    return row[chosen], place[chosen], hashes[chosen]
-
-
-def _around(lines: np.ndarray, bounds: np.ndarray, row: np.ndarray, place: np.ndarray, size: int, reach: int) -> list[np.ndarray]:
-    """The lines before and after each fingerprint, nearest first; 0 beyond the text."""
-    columns = []
-    for step in [*range(-1, -reach - 1, -1), *range(size, size + reach)]:
-        near = place + step
-        there = (near >= bounds[:-1][row]) & (near < bounds[1:][row])
-        columns.append(np.where(there, lines[np.clip(near, 0, max(len(lines) - 1, 0))], np.uint64(0)) if len(lines) else np.zeros(len(place), np.uint64))
-    return columns
-
-
-def _lister(size: int, window: int):
-    names = [f"near_{k}" for k in range(2 * window - 2)]
-
-    def fingerprints(table: pa.Table) -> pa.Table:
-        """Each distinct fingerprint of a block: its first position, the lines near it, and whether the block repeats it."""
-        docs, parts = numbers(table, "doc"), []
-        for begin, offsets, data in text_slices(table["text"]):
-            starts, ends, bounds = spans(offsets, data, NEWLINES)
-            lines = span_hashes(data, starts, ends)
-            row, place, hashes = _fingerprints(lines, bounds, size, window)
-            parts.append((hashes, docs[begin + row], place - bounds[:-1][row], *_around(lines, bounds, row, place, size, window - 1)))
-        keys, doc, place, *near = (np.concatenate(x) for x in zip(*parts))
-        order = np.lexsort((place, doc, keys))
-        keys = keys[order]
-        head = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
-        again = np.diff(np.append(head, len(keys))) > 1
-        pick = order[head]
-        columns = {"block": pa.repeat(table["block"][0], len(head)), "key": signed(keys[head]), "doc": doc[pick], "place": place[pick], "again": again}
-        return pa.table(columns | {name: signed(values[pick]) for name, values in zip(names, near)})
-
-    return fingerprints, names
-
-
-def _remover(size: int, window: int, names: list[str]):
-    reach = window - 1
-
-    def remove(texts: pa.Table, known: pa.Table) -> pa.Table:
-        docs, cleaned, n_lines, n_removed = numbers(texts, "doc"), [], [], []
-        keys = numbers(known, "key").view(np.uint64)
-        order = np.argsort(keys)
-        keys, first_doc, first_place = keys[order], numbers(known, "doc")[order], numbers(known, "place")[order]
-        first_near = [numbers(known, name).view(np.uint64)[order] for name in names]
-        for begin, offsets, data in text_slices(texts["text"]):
-            starts, ends, bounds = spans(offsets, data, NEWLINES)
-            lines = span_hashes(data, starts, ends)
-            row, place, hashes = _fingerprints(lines, bounds, size, window)
-            at, found = lookup(keys, hashes)
-            if found.any():
-                doc, own = docs[begin + row], place - bounds[:-1][row]
-                found &= (first_doc[at] < doc) | (first_doc[at] == doc) & (first_place[at] < own)
-            row, place, at = row[found], place[found], at[found]
-            low, high = place.copy(), place + size
-            near = _around(lines, bounds, row, place, size, reach)
-            for edge, step, columns in ((low, -1, slice(0, reach)), (high, 1, slice(reach, None))):
-                equal = np.ones(len(place), bool)
-                for mine, theirs in zip(near[columns], first_near[columns]):
-                    equal &= (mine == theirs[at]) & (mine != 0)
-                    edge += step * equal
-            cover = np.zeros(len(lines) + 1, np.int64)
-            np.add.at(cover, low, 1)
-            np.subtract.at(cover, high, 1)
-            text, lost = drop_spans(offsets, data, starts, bounds, np.cumsum(cover[:-1]) > 0)
-            cleaned.append(text)
-            n_lines.append(np.diff(bounds))
-            n_removed.append(lost)
-        return cleaned_table(texts, cleaned, n_lines=n_lines, n_removed_lines=n_removed)
-
-    return remove
-
-
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3, window: int = 3) -> DataFrame:
-    """``docs`` with runs of at least ``size`` lines kept only where they come first, by id and place.
-
-    Lines are compared as they are; empty ones are skipped over. A run of
-    ``size + window - 1`` lines that came before is always found, a shorter one
-    if its fingerprint was chosen. The first copy of a line is never deleted.
-    Repeats inside a document count as well. NULL becomes an empty text, rows
-    without an id count as last. ``n_lines`` and ``n_removed_lines`` are added
-    (columns of these names are replaced).
+def _positions(docs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Document of each line, and the line's place in it."""
+    counts = np.diff(bounds)
+    return np.repeat(docs, counts), np.arange(bounds[-1]) - np.repeat(bounds[:-1], counts)
+
+
+def _list_lines(table: pa.Table) -> pa.Table:
+    """Each distinct line of a block: its first position, and whether the block repeats it."""
+    docs, parts = numbers(table, "doc"), []
+    for begin, offsets, data in text_slices(table["text"]):
+        starts, ends, bounds = spans(offsets, data, NEWLINES)
+        parts.append((span_hashes(data, starts, ends), *_positions(docs[begin : begin + len(bounds) - 1], bounds)))
+    keys, doc, place = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((place, doc, keys))
+    keys = keys[order]
+    head = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
+    again = np.diff(np.append(head, len(keys))) > 1
+    pick = order[head]
+    return pa.table({"block": pa.repeat(table["block"][0], len(head)), "key": signed(keys[head]), "doc": doc[pick], "place": place[pick], "again": again})
+
+
+def _remove_lines(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """The texts of a block without the lines that are known from an earlier position."""
+    docs, cleaned, n_lines, n_removed = numbers(texts, "doc"), [], [], []
+    keys = numbers(known, "key").view(np.uint64)
+    order = np.argsort(keys)
+    keys, first_doc, first_place = keys[order], numbers(known, "doc")[order], numbers(known, "place")[order]
+    kept = np.zeros(len(keys), bool)
+    for begin, offsets, data in text_slices(texts["text"]):
+        starts, ends, bounds = spans(offsets, data, NEWLINES)
+        at, gone = lookup(keys, span_hashes(data, starts, ends))
+        if gone.any():
+            doc, place = _positions(docs[begin : begin + len(bounds) - 1], bounds)
+            # Rows of one id share their positions and their block: the first of them keeps the line.
+            first = np.flatnonzero(gone & (first_doc[at] == doc) & (first_place[at] == place) & ~kept[at])
+            first = first[np.unique(at[first], return_index=True)[1]]
+            kept[at[first]] = True
+            gone[first] = False
+        text, lost = drop_spans(offsets, data, starts, bounds, gone)
+        cleaned.append(text)
+        n_lines.append(np.diff(bounds))
+        n_removed.append(lost)
+    return cleaned_table(texts, cleaned, n_lines=n_lines, n_removed_lines=n_removed)
+
+
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with each line kept only where it comes first, by id and place.
+
+    Lines are compared as they are, whatever their length; empty ones stay.
+    Repeats inside a document count as well, and so do those between rows of
+    one id. NULL becomes an empty text, rows without an id count as last.
+    ``n_lines`` and ``n_removed_lines`` are added (columns of these names are
+    replaced).
     """
     blocked = in_blocks(docs, id_col, text_col, COUNTS)
     texts = blocked.groupBy("block")
-    lister, names = _lister(size, window)
-    near = "".join(f", {name} long" for name in names)
-    listed = texts.applyInArrow(lister, f"block long, key long, doc long, place long, again boolean{near}")
-    first = F.min(F.struct("doc", "place", *names)).over(Window.partitionBy("key"))
+    listed = texts.applyInArrow(_list_lines, "block long, key long, doc long, place long, again boolean")
+    first = F.min(F.struct("doc", "place")).over(Window.partitionBy("key"))
     known = (
         listed.withColumn("first", first)
         .where("again or first.doc < doc or first.doc = doc and first.place < place")
         .select("block", "key", "first.*")
     )
-    cleaned = texts.cogroup(known.groupBy("block")).applyInArrow(_remover(size, window, names), cleaned_schema(blocked, COUNTS))
+    cleaned = texts.cogroup(known.groupBy("block")).applyInArrow(_remove_lines, cleaned_schema(blocked, COUNTS))
     return out_of_blocks(cleaned, docs, text_col, COUNTS)

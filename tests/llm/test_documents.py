@@ -76,12 +76,20 @@ def test_repeated_runs_of_lines_go_and_first_copies_stay(spark):
     got = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed_lines"]) for r in got.collect()}
     assert got[0] == (texts[0], 8, 0)
     assert got[1] == ("other\n\nmore", 8, 6)
-    assert got[2] == (texts[2], 2, 0)
+    assert got[2] == ("alone", 2, 1)
     assert got[3] == got[4] == ("", 0, 0)
-    assert got[5][0].count("x") >= 1 and got[5][1] == 9
+    assert got[5] == ("x\n", 9, 8)
     assert got[6] == ("", 6, 6)
 
 
+def test_single_repeated_lines_go(spark):
+    texts = [(1, "a\nnotice\nb"), (2, "c\nnotice\nd\ne"), (3, "f\nd\ng\nnotice"), (4, "h"), (4, "h"), (None, "i\nh"), (None, "i\nj")]
+    got = remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    left = {k: sorted(line for r in got if r["doc_id"] == k for line in r["text"].split("\n") if line) for k, _ in texts}
+    assert left == {1: ["a", "b", "notice"], 2: ["c", "d", "e"], 3: ["f", "g"], 4: ["h"], None: ["i", "j"]}
+    assert sum(r["n_removed_lines"] for r in got) == 6
+
+
 @pytest.mark.parametrize("clean", [remove_repeated_lines, remove_repeated_passages, near_duplicate_classes])
 def test_empty_tables_give_empty_results(spark, clean):
     assert clean(spark.createDataFrame([], "doc_id long, text string")).count() == 0
