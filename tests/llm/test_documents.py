@@ -90,6 +90,17 @@ def test_single_repeated_lines_go(spark):
     assert sum(r["n_removed_lines"] for r in got) == 6
 
 
+def test_a_longer_run_around_an_earlier_short_one_goes_whole(spark):
+    texts, left = {}, {}
+    for k in range(0, 60, 3):
+        short = "\n".join(f"known {k} {n}" for n in range(5))
+        before, after = f"before {k}\nalso before {k}", f"after {k}\nalso after {k}"
+        texts |= {k: f"x{k}\n{short}\ny{k}", k + 1: f"p{k}\n{before}\n{short}\n{after}\nq{k}", k + 2: f"r{k}\n{before}\n{short}\n{after}\ns{k}"}
+        left |= {k: texts[k], k + 1: f"p{k}\n{before}\n{after}\nq{k}", k + 2: f"r{k}\ns{k}"}
+    got = remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == left
+
+
 @pytest.mark.parametrize("clean", [remove_repeated_lines, remove_repeated_passages, near_duplicate_classes])
 def test_empty_tables_give_empty_results(spark, clean):
     assert clean(spark.createDataFrame([], "doc_id long, text string")).count() == 0
