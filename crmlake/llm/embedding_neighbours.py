@@ -4,14 +4,17 @@ Each vector keeps a short list of its nearest known neighbours. Random
 hyperplanes give the first lists; then, round by round, the neighbours of a
 vector are compared with one another and enter each other's lists. Pairs above
 the threshold are links, and links make components. A list that holds nothing
-but links is saturated: there may be more than it has room for. Such a vector's
-list grows to its whole component, compared in blocks, where links are counted
-and not written out. Vectors drawn at random are compared with all others to
+but links is saturated: there may be more than it has room for. Saturated
+vectors look for neighbours again, now only outside their own component, and
+components merge until no link leads out of one. Then a vector's list grows to
+its whole component, compared in blocks, where links are counted and not
+written out. Vectors drawn at random are compared with all others to
 audit the recall; if it is too low, more hyperplanes and rounds follow.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,32 +53,34 @@ def _leaves(seed: int, trees: int, bits: int):
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each vector and tree, the side of each of the tree's hyperplanes, as one number."""
         for batch in batches:
-            nodes, units = batch.column(0), batch.column(1).to_pylist()
+            units = batch.column(2).to_pylist()
             keys = np.zeros((len(units), trees), np.int64)
             for size in {len(u) for u in units}:
                 rows = [k for k, u in enumerate(units) if len(u) == size]
                 planes = np.random.default_rng([seed, size]).standard_normal((size // 8, trees * bits))
                 sides = (_matrix([units[k] for k in rows]) @ planes > 0).reshape(len(rows), trees, bits)
                 keys[rows] = (sides @ (1 << np.arange(bits))) * trees * 4096 + np.arange(trees) * 4096 + size // 8 % 4096
-            yield pa.RecordBatch.from_arrays(
-                [nodes, batch.column(1), pa.ListArray.from_arrays(np.arange(0, len(units) * trees + 1, trees, np.int32), keys.ravel())], ["node", "unit", "leaves"]
-            )
+            lists = pa.ListArray.from_arrays(np.arange(0, len(units) * trees + 1, trees, np.int32), keys.ravel())
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["node", "component", "unit", "leaves"])
 
     return leaves
 
 
-def _nearest(nodes: np.ndarray, vectors: np.ndarray, room: int) -> list[np.ndarray]:
-    """The ``room`` nearest others of each vector."""
+def _nearest(nodes: np.ndarray, components: np.ndarray, vectors: np.ndarray, room: int) -> list[np.ndarray]:
+    """The ``room`` nearest others of each vector outside its component."""
     cosines = vectors @ vectors.T
-    np.fill_diagonal(cosines, -2)
+    cosines[components[:, None] == components] = -2
     room = min(room, len(nodes) - 1)
     near = np.argpartition(-cosines, room - 1, axis=1)[:, :room] if room > 0 else np.zeros((len(nodes), 0), int)
-    return [np.repeat(nodes, near.shape[1]), nodes[near].ravel(), np.take_along_axis(cosines, near, 1).ravel()]
+    cosines = np.take_along_axis(cosines, near, 1).ravel()
+    outside = cosines > -2
+    return [np.repeat(nodes, near.shape[1])[outside], nodes[near].ravel()[outside], cosines[outside]]
 
 
 def _compare_leaf(room: int):
     def compare(table: pa.Table) -> pa.Table:
-        return pa.table(_nearest(table["node"].to_numpy(), _matrix(table["unit"].to_pylist()), room), ["node", "other", "cosine"])
+        nearest = _nearest(table["node"].to_numpy(), table["component"].to_numpy(), _matrix(table["unit"].to_pylist()), room)
+        return pa.table(nearest, ["node", "other", "cosine"])
 
     return compare
 
@@ -85,7 +90,8 @@ def _compare_neighbours(room: int):
         for batch in batches:
             parts = [[np.empty(0, np.int64)] * 2 + [np.empty(0)]]
             for near in batch.column(0).to_pylist():
-                parts.append(_nearest(np.array([n["node"] for n in near]), _matrix([n["unit"] for n in near]), room))
+                nodes, components = np.array([(n["node"], n["component"]) for n in near]).T
+                parts.append(_nearest(nodes, components, _matrix([n["unit"] for n in near]), room))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["node", "other", "cosine"])
 
     return compare
@@ -101,21 +107,52 @@ def _best(edges: DataFrame, room: int) -> DataFrame:
 def _grown(vectors: DataFrame, count: int, seed: int, trees: int, room: int) -> DataFrame:
     """Neighbours within the leaves of new random trees. A crowded leaf is dealt into blocks."""
     bits = max(0, int(np.ceil(np.log2(max(count, 1) / LEAF))))
-    placed = vectors.select("node", "unit").mapInArrow(_leaves(seed, trees, bits), "node long, unit binary, leaves array<long>")
-    placed = placed.select("node", "unit", F.explode("leaves").alias("leaf"))
+    placed = vectors.select("node", "component", "unit").mapInArrow(
+        _leaves(seed, trees, bits), "node long, component long, unit binary, leaves array<long>"
+    )
+    placed = placed.select("node", "component", "unit", F.explode("leaves").alias("leaf"))
     crowd = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = placed.join(crowd, "leaf").withColumn("block", F.pmod(F.xxhash64("node", "leaf"), "blocks"))
-    return dealt.select("leaf", "block", "node", "unit").groupBy("leaf", "block").applyInArrow(_compare_leaf(room), EDGES)
+    return dealt.select("leaf", "block", "node", "component", "unit").groupBy("leaf", "block").applyInArrow(_compare_leaf(room), EDGES)
 
 
 def _descended(graph: DataFrame, vectors: DataFrame, room: int) -> DataFrame:
     """Compare the neighbours of each vector with one another."""
-    units = vectors.select(F.col("node").alias("other"), "unit")
+    units = vectors.select(F.col("node").alias("other"), "component", "unit")
     near = graph.select("node", "other").union(graph.select("node", F.col("node").alias("other")).distinct())
-    lists = near.join(units, "other").groupBy("node").agg(F.collect_list(F.struct(F.col("other").alias("node"), "unit")).alias("near"))
+    lists = near.join(units, "other").groupBy("node").agg(F.collect_list(F.struct(F.col("other").alias("node"), "component", "unit")).alias("near"))
     return lists.select("near").mapInArrow(_compare_neighbours(room), EDGES)
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """Component of each vector that has a link."""
+    parts = connected_components(links.select("node", "other"))
+    return keep(parts.union(parts.select(F.col("component"), "component").distinct()))
+
+
+def _merged(graph: DataFrame, links: DataFrame, vectors: DataFrame, threshold: float, seeds: Iterator[int], trees: int, room: int, descents: int) -> tuple[DataFrame, DataFrame]:
+    """``links`` with those between components whose vectors have full lists, and the components.
+
+    A vector whose list has a neighbour that is no link has all its links there,
+    so a link that is missing has a saturated vector at both ends. Each turn
+    joins every component that has such a link to another one.
+    """
+    saturated = graph.where(F.col("cosine") >= threshold).groupBy("node").count().where(F.col("count") >= room).select("node")
+    saturated = keep(vectors.join(saturated, "node"))
+    while True:
+        components = _components(links)
+        apart = keep(saturated.join(components, "node"))
+        if apart.select("component").distinct().limit(2).count() < 2:
+            return links, components
+        across = keep(_best(_grown(apart, apart.count(), next(seeds), trees, room), room))
+        for _ in range(descents):
+            across = keep(_best(across.union(_descended(graph.union(across), apart, room)), room))
+        found = across.where(F.col("cosine") >= threshold)
+        if found.isEmpty():
+            return links, components
+        links = keep(links.union(found))
+
+
 def _count_links(threshold: float):
     def count(table: pa.Table) -> pa.Table:
         """Links of a block of vectors to another block, or within it, inside components."""
@@ -203,15 +240,16 @@ def linked_embeddings(
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), vector_col).mapInArrow(_unit_vectors, "id long, unit binary")
     rows = keep(rows)
     vectors = keep(rows.where("unit is not null and id is not null").groupBy("unit").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    alone = vectors.withColumn("component", F.col("node"))  # at first each vector is a component of its own
     count = vectors.count()
-    graph = None
-    for turn in range(rounds):
-        fresh = _grown(vectors, count, turn, trees, room)
+    graph, links, seeds = None, None, itertools.count()
+    for _ in range(rounds):
+        fresh = _grown(alone, count, next(seeds), trees, room)
         graph = keep(_best(fresh if graph is None else graph.union(fresh), room))
         for _ in range(descents):
-            graph = keep(_best(graph.union(_descended(graph, vectors, room)), room))
-        parts = connected_components(graph.where(F.col("cosine") >= threshold).select("node", "other"))
-        parts = keep(parts.union(parts.select(F.col("component"), "component").distinct()))
+            graph = keep(_best(graph.union(_descended(graph, alone, room)), room))
+        near = graph.where(F.col("cosine") >= threshold)
+        links, parts = _merged(graph, near if links is None else links.union(near), vectors, threshold, seeds, trees, room, descents)
         found = keep(_links_of(vectors, parts, count, threshold))
         reached = _recall(vectors, found, threshold, audit)
         if reached >= recall:

@@ -33,6 +33,19 @@ def test_embedding_links_match_all_pairs(spark):
     }
 
 
+def test_links_between_tight_groups_join_them(spark):
+    """Each vector has more neighbours in its own group than a list has room for."""
+    rng = np.random.default_rng(2)
+    angles = np.repeat(np.arange(4) * math.acos(0.92), 40)  # a chain: only neighbouring groups are linked
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), 0.01 * rng.standard_normal((160, 14)) / 4])
+    vectors = np.vstack([vectors, np.column_stack([np.zeros((30, 2)), 1 + 0.01 * rng.standard_normal((30, 14))])])
+    got = linked_embeddings(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (units @ units.T >= 0.9).sum(1) - 1
+    assert links.tolist() == [79] * 40 + [119] * 80 + [79] * 40 + [29] * 30
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got.collect()} == {k: (n, 0 if k < 160 else 160) for k, n in enumerate(links)}
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet").where("lang is not null")
     model = fit_languages(docs.where("doc_id % 4 != 0"))
