@@ -8,8 +8,8 @@ but links is saturated: there may be more than it has room for. Saturated
 vectors look for neighbours again, now only outside their own component, and
 components merge until no link leads out of one. Then a vector's list grows to
 its whole component, compared in blocks, where links are counted and not
-written out. Vectors drawn at random are compared with all others to
-audit the recall; if it is too low, more hyperplanes and rounds follow.
+written out. Vectors drawn at random, in large components and outside them, are
+compared with all others to audit the recall; if it is too low, more hyperplanes and rounds follow.
 """
 
 from __future__ import annotations
@@ -193,8 +193,16 @@ def _links_of(vectors: DataFrame, components: DataFrame, count: int, threshold:
 
 
 def _recall(vectors: DataFrame, found: DataFrame, threshold: float, sample: int) -> float:
-    """Share of the links of ``sample`` vectors that were found, against a comparison with all vectors."""
-    drawn = vectors.join(found, "node", "left").orderBy(F.xxhash64("node")).limit(sample).select("node", "unit", "copies", F.coalesce("links", F.lit(0)).alias("links")).toArrow()
+    """Share of a vector's links that were found, on average over drawn vectors that have any, against a comparison with all vectors.
+
+    ``sample`` vectors are drawn in large components and as many outside them; the lower average counts.
+    """
+    large = found.groupBy("component").count().where(F.col("count") > BLOCK).select("component", F.lit(True).alias("large"))
+    placed = vectors.join(found.join(large, "component", "left"), "node", "left").select(
+        "node", "unit", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("large", F.lit(False)).alias("large")
+    )
+    inside, outside = (placed.where(side).orderBy(F.xxhash64("node")).limit(sample) for side in ("large", "not large"))
+    drawn = inside.union(outside).toArrow()
     nodes, units = drawn["node"].to_pylist(), drawn["unit"].to_pylist()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,9 +219,14 @@ def _recall(vectors: DataFrame, found: DataFrame, threshold: float, sample: int)
 
     if not nodes:
         return 1.0
-    true = sum(r["links"] for r in vectors.select("unit", "copies").mapInArrow(compare, "node long, links long").groupBy("node").agg(F.sum("links").alias("links")).collect())
-    true -= sum(drawn["copies"].to_pylist())  # each vector and its copies meet themselves
-    return 1.0 if true <= 0 else sum(drawn["links"].to_pylist()) / true
+    met = vectors.select("unit", "copies").mapInArrow(compare, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+    met = {r["node"]: r["links"] for r in met.collect()}
+    shares = {True: [], False: []}
+    for row in drawn.to_pylist():
+        true = met[row["node"]] - row["copies"]  # each vector and its copies meet themselves
+        if true > 0:
+            shares[row["large"]].append(min(row["links"] / true, 1.0))
+    return min((sum(s) / len(s) for s in shares.values() if s), default=1.0)
 
 
 def linked_embeddings(
@@ -250,13 +263,13 @@ def linked_embeddings(
             graph = keep(_best(graph.union(_descended(graph, alone, room)), room))
         near = graph.where(F.col("cosine") >= threshold)
         links, parts = _merged(graph, near if links is None else links.union(near), vectors, threshold, seeds, trees, room, descents)
-        found = keep(_links_of(vectors, parts, count, threshold))
+        found = keep(parts.join(_links_of(vectors, parts, count, threshold), "node"))
         reached = _recall(vectors, found, threshold, audit)
         if reached >= recall:
             break
     else:
         raise RuntimeError(f"recall is {reached:.4f} after {rounds} rounds; raise the number of trees")
-    classes = vectors.join(parts, "node", "left").join(found, "node", "left").select(
+    classes = vectors.join(found, "node", "left").select(
         "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")
     )
     return rows.join(classes, "unit", "left").select(

@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from crmlake.llm.embedding_neighbours import linked_embeddings
+from crmlake.llm.embedding_neighbours import _recall, linked_embeddings
 from crmlake.llm.language import LanguageModel, fit_languages, predict_languages
 from crmlake.llm.quality import fit_quality, quality_scores, rated_sample
 
@@ -46,6 +46,21 @@ def test_links_between_tight_groups_join_them(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got.collect()} == {k: (n, 0 if k < 160 else 160) for k, n in enumerate(links)}
 
 
+def test_recall_is_not_decided_by_one_large_group(spark):
+    # 600 vectors close to one direction, whose links are all found, and ten pairs elsewhere, whose links are not
+    vectors = np.zeros((620, 12))
+    vectors[:600, 0], vectors[:600, 1] = 1, np.arange(600) / 10_000
+    vectors[np.arange(600, 620), 2 + np.arange(20) // 2] = 1
+    vectors[600::2, 1] = 0.1
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame([(k, v.tobytes(), 1) for k, v in enumerate(vectors)], "node long, unit binary, copies long")
+    hot = [(k, 0, 599) for k in range(600)]
+    pairs = [(k, k - k % 2, 1) for k in range(600, 620)]
+    schema = "node long, component long, links long"
+    assert _recall(table, spark.createDataFrame(hot, schema), 0.9, 1000) == 0
+    assert _recall(table, spark.createDataFrame(hot + pairs, schema), 0.9, 1000) == 1
+
+
 def test_languages_of_held_out_documents(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet").where("lang is not null")
     model = fit_languages(docs.where("doc_id % 4 != 0"))
