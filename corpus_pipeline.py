@@ -18,6 +18,7 @@ from crmlake.llm.packing import pack_documents
 from crmlake.llm.queries import read_table, with_quality
 from crmlake.llm.repeated_lines import remove_repeated_lines
 from crmlake.llm.repeated_passages import remove_repeated_passages
+from crmlake.llm.storage import keep
 from crmlake.llm.vocabulary import vocabulary_path
 from crmlake.session import shared_root
 
@@ -41,9 +42,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles, that of smallest id."""
-    surplus = near_duplicate_classes(docs.select("doc_id", "text"), size=5).where("not kept").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group that shares 80 % of its five-word shingles, that of smallest id.
+
+    Rows have keys of their own here, so that those of one id, or without any, are told apart.
+    """
+    keyed = keep(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    classes = near_duplicate_classes(keyed.select("row_key", "text"), id_col="row_key", size=5)
+    placed = classes.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_key"))
+    kept = placed.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from crmlake.llm.near_duplicates import near_duplicate_classes
 from crmlake.llm.repeated_lines import remove_repeated_lines
 from crmlake.llm.repeated_passages import remove_repeated_passages
@@ -101,6 +102,13 @@ def test_a_longer_run_around_an_earlier_short_one_goes_whole(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == left
 
 
+def test_near_duplicate_rows_of_one_id_or_none_stay_once(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(30)) for name in "abc")
+    rows = [(7, a), (7, a), (None, b), (None, b), (9, c), (3, c), (None, c), (5, ""), (6, None)]
+    got = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in got.collect()), key=lambda r: r[0]) == [(0, b), (3, c), (5, ""), (6, None), (7, a)]
+
+
 @pytest.mark.parametrize("clean", [remove_repeated_lines, remove_repeated_passages, near_duplicate_classes])
 def test_empty_tables_give_empty_results(spark, clean):
     assert clean(spark.createDataFrame([], "doc_id long, text string")).count() == 0
