@@ -8,7 +8,8 @@ Documents are cut so that almost all pieces fill their share exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,29 +88,46 @@ class Packer:
                     self._close(pieces)
                     pieces = []
 
-    def take(self) -> pa.RecordBatch:
+    def take(self) -> Iterator[pa.RecordBatch]:
+        """The finished rows as one batch; none if there are none, as in a task without documents."""
         rows, self.rows = self.rows, []
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECE)], schema=PIECE) if rows else PIECE.empty_table().to_batches()[0]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECE)], schema=PIECE)
 
 
 def _packer(vocabulary: dict, capacity: int, end_id: int):
     byte_of = {c: b for b, c in enumerate(byte_characters())}
     special = special_tokens(vocabulary)
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary["model"]["vocab"].items() if token not in special}
+    definition = json.dumps(vocabulary | {"truncation": None, "padding": None})
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoder() -> Callable[[str], np.ndarray]:
         import tiktoken
+        from tokenizers import Tokenizer
+
+        fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        slow: list[Tokenizer] = []
+
+        def encode(text: str) -> np.ndarray:
+            try:
+                return fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                # Splitting gives up on white space of about a million characters in a row.
+                slow[:] = slow or [Tokenizer.from_str(definition)]
+                return np.array(slow[0].encode(text, add_special_tokens=False).ids, np.uint32)
 
-        encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        packer = Packer(capacity, TaskContext.get().partitionId() << 40)
+        return encode
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, packer = encoder(), Packer(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encode(text.as_py() or "")
                 packer.add(doc, np.append(ids, end_id).astype("<u4"))
                 if len(packer.rows) >= 2000:
-                    yield packer.take()
+                    yield from packer.take()
         packer.finish()
-        yield packer.take()
+        yield from packer.take()
 
     return pack
 
@@ -129,7 +147,8 @@ def pack_documents(
     two. Returns a row per piece: ``doc_id``, ``start`` (ids of the document
     before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the
     sequence and ``ids``, little-endian unsigned 32-bit integers. Each id of a
-    document lies in one piece. Rows with equal or NULL ids are packed apart.
+    document lies in one piece. Rows with equal or NULL ids are packed apart. An
+    empty table gives no pieces; other columns of ``docs`` are left out.
     """
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"

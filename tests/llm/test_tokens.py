@@ -59,6 +59,23 @@ def test_packed_pieces_make_up_each_document_and_each_sequence(spark, texts):
     assert padding < 0.1 * sum(map(len, found.values()))
 
 
+def test_tasks_without_documents_pack_nothing(spark):
+    path = vocabulary_path("byte_bpe_50k.json")
+    docs = spark.createDataFrame([(1, "one text")], "doc_id long, text string")
+    assert pack_documents(docs.limit(0), path).count() == 0
+    assert {r["doc_tokens"] for r in pack_documents(docs.repartition(8), path).collect()} == {3}
+
+
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_a_million_spaces_are_packed_like_the_tokenizer_encodes_them(spark, space):
+    from tokenizers import Tokenizer
+
+    path, text = vocabulary_path("byte_bpe_50k.json"), "a" + space * 1_000_000 + "b"
+    rows = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).orderBy("start").collect()
+    found = np.frombuffer(b"".join(r["ids"] for r in rows), "<u4")
+    assert found.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_fingerprints_tell_texts_apart_and_locate_edits():
     text = "One two three four. Five six seven.\nEight nine ten.\n\nLast part."
     edited = text.replace("nine", "NINE")
