@@ -1,9 +1,10 @@
 """Parsers that turn raw extract text into typed values.
 
-Every raw CRM column arrives as nullable text. These parsers are plain Column
+Every raw CRM column arrives as nullable text. These parsers are built-in
 expressions, so they stay inside whole-stage code generation and never depend
 on the session's ANSI setting: a value that does not parse becomes NULL rather
-than failing the job. Outer spaces are ignored everywhere.
+than failing the job. Outer spaces are ignored everywhere. Each rule is SQL text
+over an expression; the functions that give Columns take a column's name.
 """
 
 from __future__ import annotations
@@ -17,24 +18,27 @@ from crmlake.functions._util import as_column, quote_name, sql_string
 TRUE_WORDS = ("true", "t", "y", "yes", "1")
 FALSE_WORDS = ("false", "f", "n", "no", "0")
 
-# Time text comes in two UTC forms: ISO with a numeric offset, or a plain
-# date and time without a zone (read as UTC).
-ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
-PLAIN_PATTERN_WITH_ZONE = "yyyy-MM-dd HH:mm:ssZ"
-
+# Time text starts with a four-digit year; a time of day alone is none.
+_DATED_TEXT = r"^[0-9]{4}(-|$)"
+# An offset or zone name, behind a date and the letter T.
+_ZONE_TEXT = r"[A-Za-z+-]"
 # A whole number with an optional fraction that is cut off: "3", "-3.7", "4.".
 _INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
-# A floating-point literal as Java reads it, optional f/d suffix included;
-# NaN and Infinity are not numbers here.
+# A floating-point literal as Java reads it, optional f/d suffix included.
 _FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?$"
+# The values of a float that are no finite number.
+_SPECIAL_TEXT = r"(?i)^(nan|[+-]?infinity)$"
 
 
 def timestamp_sql(text: str) -> str:
     """SQL of :func:`parse_timestamp` applied to the SQL expression ``text``."""
     t = f"trim({text})"
+    time = f"try_cast({t} AS timestamp)"
     return (
-        f"coalesce(try_to_timestamp({t}, {sql_string(ISO_OFFSET_PATTERN)}), "
-        f"try_to_timestamp(concat({t}, '+0000'), {sql_string(PLAIN_PATTERN_WITH_ZONE)}))"
+        f"CASE WHEN NOT {t} RLIKE {sql_string(_DATED_TEXT)} THEN NULL "
+        f"WHEN substr({t}, 12) RLIKE {sql_string(_ZONE_TEXT)} THEN {time} "
+        # Without an offset the cast reads the session's wall clock; this reads the same clock as UTC.
+        f"ELSE from_utc_timestamp({time}, current_timezone()) END"
     )
 
 
@@ -51,15 +55,16 @@ def whole_number_sql(text: str, sql_type: str = "int") -> str:
     return f"try_cast(regexp_extract(trim({text}), {sql_string(_INTEGER_TEXT)}, 1) AS {sql_type})"
 
 
-def number_sql(text: str, sql_type: str = "float") -> str:
-    """SQL of :func:`parse_float` (or the double form) applied to ``text``."""
+def number_sql(text: str, sql_type: str = "float", also: str | None = None) -> str:
+    """SQL of :func:`parse_float` (or the double form) applied to ``text``; ``also`` is a pattern of more valid text."""
     t = f"trim({text})"
-    return f"try_cast(CASE WHEN {t} RLIKE {sql_string(_FLOAT_TEXT)} THEN {t} END AS {sql_type})"
+    more = f" OR {t} RLIKE {sql_string(also)}" if also else ""
+    return f"try_cast(CASE WHEN {t} RLIKE {sql_string(_FLOAT_TEXT)}{more} THEN {t} END AS {sql_type})"
 
 
 def amount_sql(text: str, places: int = 2) -> str:
     """SQL of :func:`round_amount` applied to ``text``."""
-    return f"round({number_sql(text)}, {places})"
+    return f"round({number_sql(text, also=_SPECIAL_TEXT)}, {places})"
 
 
 def trim_text(col) -> Column:
@@ -67,71 +72,45 @@ def trim_text(col) -> Column:
     return F.trim(as_column(col))
 
 
-def normalize_identifier(col) -> Column:
+def normalize_identifier(name: str) -> Column:
     """Trim and upper-case an identifier such as a GUID."""
-    if isinstance(col, str):
-        return F.expr(f"upper(trim({quote_name(col)}))")
-    return F.upper(F.trim(col))
+    return F.expr(f"upper(trim({quote_name(name)}))")
 
 
-def parse_timestamp(col) -> Column:
-    """Parse UTC time text; anything else, including junk, gives NULL.
+def parse_timestamp(name: str) -> Column:
+    """Parse time text: a year, then optionally month, day and time of day.
 
-    Zone-less text is read as UTC by appending an explicit offset, so the
-    result does not depend on the session time zone.
+    Missing parts take their first value. The time is UTC unless the text
+    gives an offset, whatever the session time zone (one that shifts its clocks
+    moves the wall times it skips; the jobs run in UTC). Anything else,
+    including a time of day alone, gives NULL.
     """
-    if isinstance(col, str):
-        return F.expr(timestamp_sql(quote_name(col)))
-    text = F.trim(col)
-    return F.coalesce(
-        F.try_to_timestamp(text, F.lit(ISO_OFFSET_PATTERN)),
-        F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit(PLAIN_PATTERN_WITH_ZONE)),
-    )
+    return F.expr(timestamp_sql(quote_name(name)))
 
 
-def parse_flag(col) -> Column:
+def parse_flag(name: str) -> Column:
     """Parse a flag: true/t/y/yes/1 and false/f/n/no/0 in any case, else NULL."""
-    if isinstance(col, str):
-        return F.expr(flag_sql(quote_name(col)))
-    text = F.lower(F.trim(col))
-    return (
-        F.when(text.isin(*TRUE_WORDS), F.lit(True))
-        .when(text.isin(*FALSE_WORDS), F.lit(False))
-        .otherwise(F.lit(None).cast("boolean"))
-    )
+    return F.expr(flag_sql(quote_name(name)))
 
 
-def _whole_number(col, sql_type: str) -> Column:
-    if isinstance(col, str):
-        return F.expr(whole_number_sql(quote_name(col), sql_type))
-    return F.regexp_extract(F.trim(col), _INTEGER_TEXT, 1).try_cast(sql_type)
-
-
-def parse_int(col) -> Column:
+def parse_int(name: str) -> Column:
     """Parse a 32-bit integer, cutting off any fraction; out of range gives NULL."""
-    return _whole_number(col, "int")
+    return F.expr(whole_number_sql(quote_name(name)))
 
 
-def parse_long(col) -> Column:
+def parse_long(name: str) -> Column:
     """Parse a 64-bit integer, cutting off any fraction; out of range gives NULL."""
-    return _whole_number(col, "bigint")
-
-
-def _number(col, sql_type: str) -> Column:
-    if isinstance(col, str):
-        return F.expr(number_sql(quote_name(col), sql_type))
-    text = F.trim(col)
-    return F.when(text.rlike(_FLOAT_TEXT), text).try_cast(sql_type)
+    return F.expr(whole_number_sql(quote_name(name), "bigint"))
 
 
-def parse_float(col) -> Column:
+def parse_float(name: str) -> Column:
     """Parse single precision; text that is no number (NaN, 1,234.50) gives NULL."""
-    return _number(col, "float")
+    return F.expr(number_sql(quote_name(name)))
 
 
-def parse_double(col) -> Column:
+def parse_double(name: str) -> Column:
     """Parse double precision; text that is no number gives NULL."""
-    return _number(col, "double")
+    return F.expr(number_sql(quote_name(name), "double"))
 
 
 def parse_date(col) -> Column:
@@ -142,12 +121,12 @@ def parse_date(col) -> Column:
     return F.coalesce(F.try_to_date(day, "yyyy-MM-dd"), F.try_to_date(F.concat(month, F.lit("-01")), "yyyy-MM-dd"))
 
 
-def round_amount(col, places: int = 2) -> Column:
-    """Parse money as a single-precision float, then round half up.
+def round_amount(name: str, places: int = 2) -> Column:
+    """Parse money as a single-precision float, then round half up; NaN and Infinity are valid.
 
     The float is rounded, not the text, so 2.675 becomes 2.67.
     """
-    return F.round(parse_float(col), places)
+    return F.expr(amount_sql(quote_name(name), places))
 
 
 def parse_decimal(col, precision: int = 20, scale: int = 2) -> Column:

@@ -84,20 +84,16 @@ def convert_types(
     float: Iterable[str] = (),
     date: Iterable[str] = (),
 ) -> DataFrame:
-    """Parse listed text columns into typed ones in a single projection."""
+    """Parse listed text columns into typed ones; Spark merges the steps into a single projection."""
     lists = {
-        "integer": list(integer),
-        "long": list(long),
-        "timestamp": list(timestamp),
-        "boolean": list(boolean),
-        "double": list(double),
-        "float": list(float),
-        "date": list(date),
+        "integer": integer,
+        "long": long,
+        "timestamp": timestamp,
+        "boolean": boolean,
+        "double": double,
+        "float": float,
+        "date": date,
     }
-    exprs = {}
     for kind, parser in _CAST_ORDER:
-        for name in lists[kind]:
-            current = exprs.get(name, F.col(f"`{name}`"))
-            source = current.cast("string") if name in exprs else current
-            exprs[name] = parser(source)
-    return df.withColumns(exprs) if exprs else df
+        df = df.withColumns({name: parser(name) for name in lists[kind]})
+    return df
