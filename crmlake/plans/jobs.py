@@ -27,6 +27,7 @@ from crmlake.session import prepare, published_root
 from crmlake.sources.tables import (
     publish,
     publish_catalog_table,
+    read_catalog_history,
     read_catalog_table,
     read_published,
     read_raw,
@@ -165,8 +166,9 @@ def refresh_from_catalog(
 ) -> DataFrame:
     """The scheduled run on catalog tables, knowledge-article versions included.
 
-    Inputs are read from ``raw_database`` by name; ``input_names`` maps a raw
-    table to its name there where that differs. Each published table replaces
+    Inputs are read from ``raw_database`` by name, with the columns of all
+    their files; ``input_names`` maps a raw table to its name there where that
+    differs. Each published table replaces
     the one of its name in ``domain_database``. CRM tables are written as one
     file each, as their consumers expect: pass another count, or None for the
     plan's own partitioning, where they are large. Returns one row per
@@ -183,7 +185,24 @@ def refresh_from_catalog(
         return name, written.count(), len(written.inputFiles())
 
     counts = _refresh(
-        E.ALL_ENTITIES, lambda table: read_catalog_table(spark, raw_database, names[table]), write,
+        E.ALL_ENTITIES, lambda table: read_catalog_history(spark, raw_database, names[table]), write,
         lambda name: read_catalog_table(spark, domain_database, name), parallel_tables,
     )
     return spark.createDataFrame(counts, "table_name string, row_count bigint, file_count bigint")
+
+
+def publish_snapshot_from_catalog(
+    spark: SparkSession, spec: EntitySpec, raw_database: str, domain_database: str, raw_table: str | None = None,
+    files: int | None = None,
+) -> DataFrame:
+    """Publish the current state of one CRM object from its catalog table, and read it by name.
+
+    Columns that only later files have are published too, even if the catalog
+    does not declare them yet.
+    """
+    prepare(spark)
+    source = raw_table or spec.table
+    refuse_input_table(spark, domain_database, spec.name, [(raw_database, source)])
+    current = snapshot(read_catalog_history(spark, raw_database, source), spec)
+    publish_catalog_table(current, domain_database, spec.name, files)
+    return read_catalog_table(spark, domain_database, spec.name)

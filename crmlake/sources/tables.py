@@ -16,6 +16,7 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(source_dir: str, table: str) -> str:
@@ -35,10 +36,30 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, merge_schema: boo
 
 
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """Read a whole table registered in the session catalog."""
+    """Read a whole table registered in the session catalog, with the columns it declares."""
     return spark.table(f"{database}.{table}")
 
 
+def read_catalog_history(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """Read every version of an object by table name, merging the schemas of all files.
+
+    A catalog keeps the columns it was told when the table was registered, and
+    later extract files may have more. So a Parquet table is read from its
+    folder. Declared columns that no file has are NULL. Other tables and views
+    are read as declared. Partitions are those of the folder's layout; ones
+    registered at other places are not read.
+    """
+    declared = read_catalog_table(spark, database, table)
+    described = _describe(spark, database, table)
+    storage = " ".join(described.get(key, "") for key in ("Provider", "InputFormat")).lower()
+    if "parquet" not in storage or "Location" not in described:
+        return declared
+    merged = read_history(spark, described["Location"])
+    found = {name.lower() for name in merged.columns}
+    absent = [field for field in declared.schema if field.name.lower() not in found]
+    return merged.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by :func:`publish`."""
     return spark.read.parquet(path)
@@ -80,9 +101,11 @@ def publish_catalog_table(df: DataFrame, database: str, table: str, files: int |
     out.write.format("parquet").mode("overwrite").saveAsTable(f"{database}.{table}")
 
 
-def _catalog_location(spark: SparkSession, database: str, table: str) -> str | None:
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{table}").where("col_name = 'Location'").first()
-    return described["data_type"] if described else None
+def _describe(spark: SparkSession, database: str, table: str) -> dict[str, str]:
+    """What the catalog says of a table behind its columns: provider, location and so on."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.{table}").collect()
+    start = max(k for k, row in enumerate(rows) if row["col_name"].startswith("# Detailed"))
+    return {row["col_name"]: row["data_type"] for row in rows[start:]}
 
 
 def refuse_input_table(spark: SparkSession, database: str, table: str, inputs: Iterable[tuple[str, str]]) -> None:
@@ -91,6 +114,6 @@ def refuse_input_table(spark: SparkSession, database: str, table: str, inputs: I
     for source in inputs:
         if (database.lower(), table.lower()) == tuple(part.lower() for part in source):
             raise ValueError(f"destination {database}.{table} is an input")
-        location = _catalog_location(spark, *source)
+        location = _describe(spark, *source).get("Location")
         if location:
             refuse_input_destination(folder, [location])

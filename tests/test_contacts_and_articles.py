@@ -114,12 +114,21 @@ def test_refresh_reads_and_publishes_by_name(spark, small_dir, scratch):
         spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/{database}'")
     for table in jobs.CATALOG_INPUTS:
         name = "cases" if table == "object_case" else table
-        spark.catalog.createTable(f"{raw}.{name}", path=table_path(small_dir, table), source="parquet")
+        if table != "object_account":
+            spark.catalog.createTable(f"{raw}.{name}", path=table_path(small_dir, table), source="parquet")
+    # A later file has a column that the catalog does not declare; one declared column is in no file.
+    accounts, folder = spark.read.parquet(table_path(small_dir, "object_account")), f"{scratch}/accounts"
+    accounts.where("ingestionyear < 2022").write.parquet(folder)
+    accounts.where("ingestionyear >= 2022").withColumn("region__c", F.col("billingcity")).write.mode("append").parquet(folder)
+    declared = accounts.withColumn("retired__c", F.lit("")).schema
+    spark.catalog.createTable(f"{raw}.object_account", path=folder, source="parquet", schema=declared)
     for _ in range(2):  # The second run replaces the tables of the first.
         done = jobs.refresh_from_catalog(spark, raw, domain, {"object_case": "cases"}).collect()
     assert len(done) == 13
     for table, rows, files in done:
         assert spark.table(f"{domain}.{table}").count() == rows > 0
         assert files == (10 if table == "community_hits" else 1)
+    published = spark.table(f"{domain}.{E.ACCOUNTS.name}")
+    assert published.where("region__c = billingcity").count() > 0 and published.where("retired__c is not null").count() == 0
     with pytest.raises(ValueError):
         jobs.refresh_from_catalog(spark, domain, domain, {t: "snapshot_cases" for t in jobs.CATALOG_INPUTS})
