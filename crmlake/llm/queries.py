@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm.embedding_neighbours import linked_embeddings
+from crmlake.llm.exact_duplicates import exact_duplicates
 from crmlake.llm.language import fit_languages, predict_languages
 from crmlake.llm.near_duplicates import near_duplicate_classes
 from crmlake.llm.packing import pack_documents
@@ -83,3 +84,8 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of equal texts of every document; ``kept`` marks the one that stays."""
+    return exact_duplicates(read_table(spark, sf_dir, "documents"))
