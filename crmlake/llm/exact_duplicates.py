@@ -70,7 +70,8 @@ def exact_duplicates(
     told = _with_shared_names_told_apart(recipes)
     keyed = told.select("doc", "row", "text_sha256", F.struct("chunks.name", "digests").alias("recipe"))
     first = F.min(F.struct(F.col("doc").isNull().alias("missing"), "doc", "row"))
-    groups = keyed.groupBy("recipe").agg(first.alias("first"), F.count("*").alias("group_size"))
+    # Written first, so that the join below can split a group with many rows.
+    groups = keep(keyed.groupBy("recipe").agg(first.alias("first"), F.count("*").alias("group_size")))
     return keyed.join(groups, "recipe").select(
         F.col("doc").alias("doc_id"),
         F.col("first.doc").alias("keep_id"),
