@@ -21,12 +21,10 @@ NEWLINES = np.zeros(256, bool)
 NEWLINES[0x0A] = True
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(20240607).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
-_LOWER_VALUES = _BYTE_VALUES.copy()
-_LOWER_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
 _POSITION_FACTORS = np.random.default_rng(7).integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = np.ones(1, np.uint64)
-_inverses = np.ones(1, np.uint64)
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -37,20 +35,6 @@ def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _factors(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the odd base modulo 2**64, and of its inverse, for each position."""
-    global _powers, _inverses
-    if len(_powers) < size:
-        inverse = pow(_BASE, -1, 1 << 64)
-        powers, inverses = np.full(size, _BASE, np.uint64), np.full(size, inverse, np.uint64)
-        powers[0] = inverses[0] = 1
-        powers, inverses = np.multiply.accumulate(powers), np.multiply.accumulate(inverses)
-        if size > 4 * SLICE_BYTES:  # an exceptionally long text: do not hold on to its tables
-            return powers, inverses
-        _powers, _inverses = powers, inverses
-    return _powers[:size], _inverses[:size]
-
-
 def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``limit`` bytes.
 
@@ -88,19 +72,39 @@ def spans(offsets: np.ndarray, data: np.ndarray, separators: np.ndarray) -> tupl
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, never 0; ``lower`` reads A-Z as a-z."""
-    hashes = sequence_hashes((_LOWER_VALUES if lower else _BYTE_VALUES)[data], starts, ends)
+def _folded(values: np.ndarray, place: np.ndarray, counts: np.ndarray, salt: int) -> np.ndarray:
+    """Hash of each run of values, laid out one after another; each value is scattered by a key of its place first.
+
+    So sequences that differ give unrelated sums, however regular they are.
+    """
+    keys = mix(np.arange(counts.max(initial=0), dtype=np.uint64), 2 * salt)
+    scattered = (values ^ keys[place]) * np.uint64(0xBF58476D1CE4E5B9)
+    scattered = (scattered ^ (scattered >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    sums, filled = np.zeros(len(counts), np.uint64), counts > 0
+    if filled.any():
+        sums[filled] = np.add.reduceat(scattered ^ (scattered >> np.uint64(29)), (np.cumsum(counts) - counts)[filled])
+    return sums
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False, salt: int = 0) -> np.ndarray:
+    """A 64-bit hash of each span's bytes, never 0; ``lower`` reads A-Z as a-z. Another ``salt`` gives an independent hash."""
+    sizes = ends - starts
+    counts = (sizes + 7) // 8  # numbers of eight bytes, the last one filled up with zeros
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.repeat(starts, counts) + 8 * place
+    whole = np.concatenate([_LOWER[data] if lower else data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", whole, strides=(1,))[at]
+    eights &= _FIRST_BYTES[np.minimum(np.repeat(ends, counts) - at, 8)]
+    hashes = mix(_folded(eights, place, counts, salt) + sizes.astype(np.uint64), salt)
     hashes[hashes == 0] = 1
     return hashes
 
 
-def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the values from each start up to its end."""
-    powers, inverses = _factors(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
+    """A 64-bit hash of the values from each start up to its end. Another ``salt`` gives an independent hash."""
+    counts = ends - starts
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(_folded(values[np.repeat(starts, counts) + place], place, counts, salt) + counts.astype(np.uint64), salt)
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:

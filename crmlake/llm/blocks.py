@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from crmlake.llm.storage import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
-LAST_ID = (1 << 63) - 1
 
 
 def in_blocks(docs: DataFrame, id_col: str, text_col: str, counts: tuple[str, ...]) -> DataFrame:
-    """``block``, ``doc`` (a missing id counts as the last), ``text`` and ``rest``, the other columns but for ``counts``."""
+    """``block``, ``doc``, ``text`` and ``rest``, the other columns but for ``counts``.
+
+    ``doc`` is the id. A row without one gets a number above 2**62 from its
+    text, so that such rows come last and lie in many blocks.
+    """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = max(4 * shuffle_partitions(docs), size // BLOCK_BYTES + 1)
+    doc = F.coalesce(F.col(id_col).cast("long"), F.shiftrightunsigned(F.xxhash64(text_col), 2) + F.lit(1 << 62))
     return docs.select(
-        F.pmod(F.xxhash64(id_col), F.lit(blocks)).alias("block"),
-        F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc"),
+        F.pmod(F.xxhash64(doc), F.lit(blocks)).alias("block"),
+        doc.alias("doc"),
         F.col(text_col).alias("text"),
         F.struct(*(F.col(c) for c in docs.columns if c not in (text_col, *counts))).alias("rest"),
     )
@@ -53,12 +57,33 @@ def numbers(table: pa.Table, column: str) -> np.ndarray:
     return table[column].combine_chunks().to_numpy(zero_copy_only=False)
 
 
-def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each wanted value in the sorted keys, and whether it is there."""
-    if not len(keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+class Known:
+    """Hashes of 128 bits, each a ``key`` and a ``proof``, to look others up in."""
+
+    def __init__(self, table: pa.Table):
+        key, proof = (numbers(table, c).view(np.uint64) for c in ("key", "proof"))
+        self.order = np.lexsort((proof, key))
+        self.key, self.proof = key[self.order], proof[self.order]
+        self.repeats = bool((self.key[1:] == self.key[:-1]).any())
+
+    def column(self, table: pa.Table, name: str) -> np.ndarray:
+        """A column of the table, in the order in which ``find`` counts."""
+        return numbers(table, name)[self.order]
+
+    def find(self, key: np.ndarray, proof: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each hash, and whether it is there."""
+        last = len(self.key) - 1
+        if last < 0:
+            return np.zeros(len(key), np.int64), np.zeros(len(key), bool)
+        at = np.minimum(np.searchsorted(self.key, key), last)
+        found = (self.key[at] == key) & (self.proof[at] == proof)
+        while self.repeats:  # different hashes that share their key: go on to the next
+            further = ~found & (self.key[at] == key) & (at < last)
+            if not further.any():
+                break
+            at[further] += 1
+            found = (self.key[at] == key) & (self.proof[at] == proof)
+        return at, found
 
 
 def drop_spans(offsets: np.ndarray, data: np.ndarray, starts: np.ndarray, bounds: np.ndarray, gone: np.ndarray) -> tuple[pa.Array, np.ndarray]:

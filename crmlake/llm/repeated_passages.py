@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmlake.llm.arrays import SPACES, grams, mix, sequence_hashes, span_hashes, spans, text_slices
-from crmlake.llm.blocks import cleaned_schema, cleaned_table, drop_spans, in_blocks, lookup, numbers, out_of_blocks, signed
+from crmlake.llm.blocks import Known, cleaned_schema, cleaned_table, drop_spans, in_blocks, numbers, out_of_blocks, signed
 
 COUNTS = ("n_words", "n_removed")
 _PAIR = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
@@ -87,6 +87,7 @@ class Stretches:
     last: np.ndarray
     symbol: np.ndarray
     name: np.ndarray
+    proof: np.ndarray
 
 
 def stretches(offsets: np.ndarray, data: np.ndarray, window: int) -> Stretches:
@@ -114,34 +115,27 @@ def stretches(offsets: np.ndarray, data: np.ndarray, window: int) -> Stretches:
     new[1:] = (symbol[1:] != symbol[:-1]) | (row[1:] != row[:-1])
     head = np.flatnonzero(new)
     first, last = at[head], at[np.append(head[1:], len(at)) - 1] if len(at) else at
-    return Stretches(
-        offsets, data, starts, bounds, words, row[head], first, last, symbol[head], sequence_hashes(words, first, last + window)
-    )
-
-
-def _sorted_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    key = numbers(table, "key").view(np.uint64)
-    order = np.argsort(key)
-    return key[order], numbers(table, "first")[order], order
+    names = (sequence_hashes(words, first, last + window, salt) for salt in (0, 1))
+    return Stretches(offsets, data, starts, bounds, words, row[head], first, last, symbol[head], *names)
 
 
-def _detail(found: Stretches, docs: np.ndarray, keys: np.ndarray, first: np.ndarray, varied: np.ndarray, window: int):
-    """Windows of the stretches that must be looked at one by one: position, row and hash."""
-    at, known = lookup(keys, found.name)
-    pick = known.copy()
-    pick[known] = varied[at[known]] & (first[at[known]] == docs[found.row[known]])
+def _detail(found: Stretches, docs: np.ndarray, known: Known, first: np.ndarray, varied: np.ndarray, window: int):
+    """Windows of the stretches that must be looked at one by one: position, row and the two hashes."""
+    at, pick = known.find(found.name, found.proof)
+    pick[pick] = varied[at[pick]] & (first[at[pick]] == docs[found.row[pick]])
     counts = (found.last - found.first + 1)[pick]
     position = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(found.first[pick], counts)
-    return position, np.repeat(found.row[pick], counts), sequence_hashes(found.words, position, position + window)
+    return position, np.repeat(found.row[pick], counts), *(sequence_hashes(found.words, position, position + window, salt) for salt in (0, 1))
 
 
-def _one_row_each(block: pa.Scalar, keys: np.ndarray, docs: np.ndarray, *more: tuple[str, np.ndarray]) -> pa.Table:
-    """Each distinct key of a block, with the block's first and last document that has it."""
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    head = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
+def _one_row_each(block: pa.Scalar, keys: np.ndarray, proofs: np.ndarray, docs: np.ndarray, *more: tuple[str, np.ndarray]) -> pa.Table:
+    """Each distinct hash of a block, with the block's first and last document that has it."""
+    order = np.lexsort((docs, proofs, keys))
+    keys, docs, proofs = keys[order], docs[order], proofs[order]
+    new = (keys[1:] != keys[:-1]) | (proofs[1:] != proofs[:-1])
+    head = np.flatnonzero(np.append(True, new)) if len(keys) else np.empty(0, np.int64)
     tail = np.append(head[1:], len(keys)) - 1 if len(keys) else head
-    columns = {"block": pa.repeat(block, len(head)), "key": signed(keys[head]), "low": pa.array(docs[head]), "high": pa.array(docs[tail])}
+    columns = {"block": pa.repeat(block, len(head)), "key": signed(keys[head]), "proof": signed(proofs[head]), "low": pa.array(docs[head]), "high": pa.array(docs[tail])}
     return pa.table(columns | {name: signed(values[order][head]) for name, values in more})
 
 
@@ -151,9 +145,9 @@ def _stretch_namer(window: int):
         docs, parts = numbers(table, "doc"), []
         for begin, offsets, data in text_slices(table["text"]):
             found = stretches(offsets, data, window)
-            parts.append((found.name, docs[begin + found.row], found.symbol))
-        names, holders, symbols = (np.concatenate(x) for x in zip(*parts))
-        return _one_row_each(table["block"][0], names, holders, ("symbol", symbols))
+            parts.append((found.name, found.proof, docs[begin + found.row], found.symbol))
+        *named, symbols = (np.concatenate(x) for x in zip(*parts))
+        return _one_row_each(table["block"][0], *named, ("symbol", symbols))
 
     return name
 
@@ -161,14 +155,14 @@ def _stretch_namer(window: int):
 def _window_lister(window: int):
     def windows(texts: pa.Table, known: pa.Table) -> pa.Table:
         """The distinct windows of those stretches of a block whose symbol others fill differently."""
-        docs, parts = numbers(texts, "doc"), [(np.empty(0, np.uint64), np.empty(0, np.int64))]
-        keys, first, _ = _sorted_keys(known)
-        for begin, offsets, data in text_slices(texts["text"]) if len(keys) else ():
+        docs, parts = numbers(texts, "doc"), [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+        stretch = Known(known)
+        first = stretch.column(known, "first")
+        for begin, offsets, data in text_slices(texts["text"]) if len(first) else ():
             here = docs[begin : begin + len(offsets) - 1]
-            _, row, hashes = _detail(stretches(offsets, data, window), here, keys, first, np.ones(len(keys), bool), window)
-            parts.append((hashes, here[row]))
-        hashes, holders = (np.concatenate(x) for x in zip(*parts))
-        return _one_row_each((texts if len(texts) else known)["block"][0], hashes, holders)
+            _, row, keys, proofs = _detail(stretches(offsets, data, window), here, stretch, first, np.ones(len(first), bool), window)
+            parts.append((keys, proofs, here[row]))
+        return _one_row_each((texts if len(texts) else known)["block"][0], *(np.concatenate(x) for x in zip(*parts)))
 
     return windows
 
@@ -177,19 +171,18 @@ def _remover(window: int):
     def remove(texts: pa.Table, known: pa.Table) -> pa.Table:
         """The block's texts without the words of windows that an earlier document has."""
         docs, cleaned, n_words, n_removed = numbers(texts, "doc"), [], [], []
-        keys, first, order = _sorted_keys(known)
-        kind = numbers(known, "kind")[order]
-        whole, single = kind < 2, kind == 2
+        kind = numbers(known, "kind")
+        named, listed = known.filter(pa.array(kind < 2)), known.filter(pa.array(kind == 2))
+        stretch, single = Known(named), Known(listed)
+        first, varied, window_first = stretch.column(named, "first"), stretch.column(named, "kind") == 1, single.column(listed, "first")
         for begin, offsets, data in text_slices(texts["text"]):
             here = docs[begin : begin + len(offsets) - 1]
             found = stretches(offsets, data, window)
-            at, seen = lookup(keys[whole], found.name)
-            if seen.any():
-                seen[seen] = first[whole][at[seen]] < here[found.row[seen]]
-            place, row, hashes = _detail(found, here, keys[whole], first[whole], kind[whole] == 1, window)
-            at, again = lookup(keys[single], hashes)
-            if again.any():
-                again[again] = first[single][at[again]] < here[row[again]]
+            at, seen = stretch.find(found.name, found.proof)
+            seen[seen] = first[at[seen]] < here[found.row[seen]]
+            place, row, keys, proofs = _detail(found, here, stretch, first, varied, window)
+            at, again = single.find(keys, proofs)
+            again[again] = window_first[at[again]] < here[row[again]]
             cover = np.zeros(len(found.words) + 1, np.int64)
             np.add.at(cover, found.first[seen], 1)
             np.subtract.at(cover, found.last[seen] + window, 1)
@@ -213,8 +206,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     white space and are compared as they are; all windows are judged on the
     input. A removed word takes the white space behind it along, and nothing
     else of a text changes. NULL becomes an empty text, a text shorter than a
-    window stays, rows with the same id do not clean one another, and a row
-    without an id counts as the last. ``n_words`` and ``n_removed`` are added
+    window stays, rows with the same id do not clean one another, and rows
+    without an id come last, in the order of a hash of their text (equal ones
+    count as rows with the same id). ``n_words`` and ``n_removed`` are added
     (columns of these names are replaced).
 
     Texts are dealt into blocks of some MB by a hash of the id. A block sends
@@ -222,20 +216,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     blocked = in_blocks(docs, id_col, text_col, COUNTS)
     texts = blocked.groupBy("block")
-    named = texts.applyInArrow(_stretch_namer(window), "block long, key long, low long, high long, symbol long")
+    named = texts.applyInArrow(_stretch_namer(window), "block long, key long, proof long, low long, high long, symbol long")
     by_symbol = Window.partitionBy("symbol")
     shared = (
-        named.withColumn("first", F.min("low").over(Window.partitionBy("symbol", "key")))
+        named.withColumn("first", F.min("low").over(Window.partitionBy("symbol", "key", "proof")))
         .withColumn("varied", F.min("key").over(by_symbol) != F.max("key").over(by_symbol))
         .where("first < high or varied")
-        .select("block", "key", "first", F.col("varied").cast("int").alias("kind"), "low")
+        .select("block", "key", "proof", "first", F.col("varied").cast("int").alias("kind"), "low")
     )
-    edges = shared.where("kind = 1 and low = first").select("block", "key", "first")
-    windows = texts.cogroup(edges.groupBy("block")).applyInArrow(_window_lister(window), "block long, key long, low long, high long")
+    edges = shared.where("kind = 1 and low = first").select("block", "key", "proof", "first")
+    windows = texts.cogroup(edges.groupBy("block")).applyInArrow(_window_lister(window), "block long, key long, proof long, low long, high long")
     again = (
-        windows.withColumn("first", F.min("low").over(Window.partitionBy("key")))
+        windows.withColumn("first", F.min("low").over(Window.partitionBy("key", "proof")))
         .where("first < high")
-        .select("block", "key", "first", F.lit(2).alias("kind"))
+        .select("block", "key", "proof", "first", F.lit(2).alias("kind"))
     )
     known = shared.drop("low").union(again)
     cleaned = texts.cogroup(known.groupBy("block")).applyInArrow(_remover(window), cleaned_schema(blocked, COUNTS))

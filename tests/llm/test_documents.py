@@ -70,36 +70,57 @@ def test_near_duplicate_classes_match_all_pairs(spark, rows):
     }
 
 
-def test_repeated_runs_of_lines_go_and_first_copies_stay(spark):
-    run = "\n".join(f"shared line {k}" for k in range(6))
-    texts = {0: f"intro\n{run}\nend", 1: f"other\n\n{run}\nmore", 2: "shared line 0\nalone", 3: None, 4: "", 5: "x\n" * 9, 6: run}
-    got = remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
-    got = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed_lines"]) for r in got.collect()}
-    assert got[0] == (texts[0], 8, 0)
-    assert got[1] == ("other\n\nmore", 8, 6)
-    assert got[2] == ("alone", 2, 1)
-    assert got[3] == got[4] == ("", 0, 0)
-    assert got[5] == ("x\n", 9, 8)
-    assert got[6] == ("", 6, 6)
-
-
-def test_single_repeated_lines_go(spark):
-    texts = [(1, "a\nnotice\nb"), (2, "c\nnotice\nd\ne"), (3, "f\nd\ng\nnotice"), (4, "h"), (4, "h"), (None, "i\nh"), (None, "i\nj")]
-    got = remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    left = {k: sorted(line for r in got if r["doc_id"] == k for line in r["text"].split("\n") if line) for k, _ in texts}
-    assert left == {1: ["a", "b", "notice"], 2: ["c", "d", "e"], 3: ["f", "g"], 4: ["h"], None: ["i", "j"]}
-    assert sum(r["n_removed_lines"] for r in got) == 6
-
-
-def test_a_longer_run_around_an_earlier_short_one_goes_whole(spark):
-    texts, left = {}, {}
-    for k in range(0, 60, 3):
-        short = "\n".join(f"known {k} {n}" for n in range(5))
-        before, after = f"before {k}\nalso before {k}", f"after {k}\nalso after {k}"
-        texts |= {k: f"x{k}\n{short}\ny{k}", k + 1: f"p{k}\n{before}\n{short}\n{after}\nq{k}", k + 2: f"r{k}\n{before}\n{short}\n{after}\ns{k}"}
-        left |= {k: texts[k], k + 1: f"p{k}\n{before}\n{after}\nq{k}", k + 2: f"r{k}\ns{k}"}
-    got = remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
-    assert {r["doc_id"]: r["text"] for r in got.collect()} == left
+def lines_left(rows, least=32, run=4):
+    """Lines of (id, text) rows that no earlier copy deletes: of their own if long, else as part of a run."""
+    placed, at = [], {}
+    for doc, text in sorted(rows, key=lambda r: (r[0], r[1] or "")):
+        lines = [line for line in (text or "").split("\n") if line]
+        placed.append((doc, at.get(doc, 0), lines))
+        at[doc] = at.get(doc, 0) + len(lines) + run
+    first, left = {}, []
+    grams = lambda lines, k, size: tuple(lines[k : k + size]) if k + size <= len(lines) else ()
+    for doc, start, lines in placed:
+        gone = set()
+        for k in range(len(lines)):
+            for size in (1, run):
+                gram = grams(lines, k, size)
+                if sum(len(line.encode()) for line in gram) >= least:
+                    other = first.setdefault((size, gram), (doc, start + k))
+                    if other[0] != doc or other[1] + size <= start + k:
+                        gone.update(range(k, k + size))
+        left.append((doc, [line for k, line in enumerate(lines) if k not in gone], len(lines), len(gone)))
+    return sorted(left)
+
+
+def test_lines_stay_that_no_earlier_copy_deletes(spark):
+    rng = random.Random(6)
+    known = ["}", "Yes.", "été", "References", *(f"a line of some length, number {k}" for k in range(12)), *(f"short {k}" for k in range(20))]
+    texts = ["\n".join(rng.choice(known) + "\n" * (rng.random() < 0.1) for _ in range(rng.randrange(1, 30))) for _ in range(120)]
+    texts += ["\n".join(known[16:30]), "x\n" * 9, "eight by\n" * 9, None, "", "\n\n", texts[0], "}\n" * 50, "\n".join(known[18:26]), "\n".join([*known[20:24], "new"])]
+    rows = [(k // 2 if k < 10 else k, text, "clashing name", 1) for k, text in enumerate(texts)]
+    rng.shuffle(rows)
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, key string, n_lines int"))
+    assert got.columns == ["doc_id", "text", "key", "n_lines", "n_removed_lines"]
+    found = sorted((r["doc_id"], [x for x in r["text"].split("\n") if x], r["n_lines"], r["n_removed_lines"]) for r in got.collect())
+    assert found == lines_left([r[:2] for r in rows])
+
+
+def test_regular_lines_that_differ_both_stay(spark):
+    """Sums of powers of two can't tell these two lines apart."""
+    line, swap = "a", str.maketrans("ab", "ba")
+    for _ in range(10):
+        line += line.translate(swap)
+    got = remove_repeated_lines(spark.createDataFrame([(1, line), (2, line.translate(swap))], "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: line, 2: line.translate(swap)}
+
+
+def test_rows_without_an_id_come_last(spark):
+    line = "a line of more than thirty-two bytes"
+    rows = [(None, line), (None, line), (None, f"{line}\nmore"), (9, f"{line}\nx")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in got) == [(0, ""), (0, ""), (0, "more"), (9, f"{line}\nx")]
+    alone = remove_repeated_lines(spark.createDataFrame(rows[:3], "doc_id long, text string")).collect()
+    assert sum(line in r["text"] for r in alone) == 1
 
 
 def test_near_duplicate_rows_of_one_id_or_none_stay_once(spark):
