@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crmlake.llm.storage import shuffle_partitions
 
@@ -39,8 +40,8 @@ def out_of_blocks(cleaned: DataFrame, docs: DataFrame, text_col: str, counts: tu
     return cleaned.select(*(F.col("text" if c == text_col else f"rest.`{c}`").alias(c) for c in kept), *counts)
 
 
-def cleaned_schema(blocked: DataFrame, counts: tuple[str, ...]) -> str:
-    return f"rest {blocked.schema['rest'].dataType.simpleString()}, text string, " + ", ".join(f"{c} long" for c in counts)
+def cleaned_schema(blocked: DataFrame, counts: tuple[str, ...]) -> T.StructType:
+    return T.StructType([blocked.schema["rest"], T.StructField("text", T.StringType()), *(T.StructField(c, T.LongType()) for c in counts)])
 
 
 def cleaned_table(texts: pa.Table, cleaned: list[pa.Array], **counts: list[np.ndarray]) -> pa.Table:

@@ -7,25 +7,25 @@ blank lines, and an edit leaves the borders elsewhere as they are. The roots of
 two texts are equal if and only if the texts are; where they differ, unequal
 branches lead to the edited phrases.
 
-A fingerprint is a text: the root in 32 hexadecimal digits, then for each leaf
-a sign and six digits of its hash. The sign is ``;`` where a section begins,
-``,`` for another paragraph and ``.`` for another phrase.
+A fingerprint is a text: the root in 32 hexadecimal digits, then the nodes from
+the first section on, each a sign and six digits of its hash. The sign is ``;``
+for a section, ``,`` for a paragraph in it and ``.`` for a phrase in that.
 """
 
 from __future__ import annotations
 
 import hashlib
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crmlake.llm.arrays import SPACES, sequence_hashes, spans, text_slices
+from crmlake.llm.arrays import SPACES, sequence_hashes, span_hashes, spans, text_slices
 
-ROOT_DIGITS, LEAF_DIGITS, PHRASE_WORDS = 32, 6, 4
+ROOT_DIGITS, NODE_DIGITS, PHRASE_WORDS = 32, 6, 4
 _HEX = np.frombuffer(b"0123456789abcdef", np.uint8)
-_BYTES = np.random.default_rng(3).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
 
 
 def _starts_of(flags: np.ndarray) -> np.ndarray:
@@ -33,7 +33,7 @@ def _starts_of(flags: np.ndarray) -> np.ndarray:
 
 
 def _tree(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Leaf hashes of some rows, each leaf's sign, the rows' first leaves and the hash of each row's sections."""
+    """Hashes of all nodes below the roots of some rows, parents first, their signs, the rows' first nodes and a hash of each row's sections."""
     starts, ends, bounds = spans(offsets, data, SPACES)
     count = len(starts)
     first = np.zeros(count, bool)
@@ -49,7 +49,7 @@ def _tree(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray
     at = _starts_of(leaf)
     begin = np.where(first[at], offsets[:-1][np.searchsorted(bounds, at, "right") - 1], starts[at])
     row_end = offsets[1:][np.searchsorted(bounds, at, "right") - 1]
-    leaves = sequence_hashes(_BYTES[data], begin, np.minimum(np.append(begin[1:], len(data)), row_end))
+    leaves = span_hashes(data, begin, np.minimum(np.append(begin[1:], len(data)), row_end))
 
     heads = _starts_of(paragraph[at])
     paragraphs = sequence_hashes(leaves, heads, np.append(heads[1:], len(leaves)))
@@ -59,36 +59,41 @@ def _tree(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray
     tops = _starts_of(section)
     sections = sequence_hashes(paragraphs, tops, np.append(tops[1:], len(paragraphs)))
 
-    signs = np.full(len(leaves), ord("."), np.uint8)
-    signs[heads] = ord(",")
-    signs[heads[tops]] = ord(";")
+    above = np.zeros(len(leaves), np.int64)  # nodes that begin with each leaf, itself left out
+    above[heads] = 1
+    above[heads[tops]] = 2
+    last = np.cumsum(above + 1) - 1
+    nodes, signs = np.empty(len(leaves) + len(heads) + len(tops), np.uint64), np.full(len(leaves) + len(heads) + len(tops), ord("."), np.uint8)
+    nodes[last], nodes[last[heads] - 1], nodes[last[heads[tops]] - 2] = leaves, paragraphs, sections
+    signs[last[heads] - 1], signs[last[heads[tops]] - 2] = ord(","), ord(";")
     row_leaves = np.searchsorted(at, bounds)
     row_sections = np.searchsorted(heads[tops], row_leaves)
-    return leaves, signs, row_leaves, sequence_hashes(sections, row_sections[:-1], row_sections[1:])
+    return nodes, signs, np.append(0, last + 1)[row_leaves], sequence_hashes(sections, row_sections[:-1], row_sections[1:])
 
 
 def fingerprint_texts(texts: pa.Array) -> pa.Array:
     """Fingerprint of each text; NULL is an empty one."""
     found: list[str] = []
     for _, offsets, data in text_slices(texts):
-        leaves, signs, bounds, tops = _tree(offsets, data)
-        shifts = np.arange(60, 60 - 4 * LEAF_DIGITS, -4, dtype=np.uint64)
-        digits = _HEX[((leaves[:, None] >> shifts) & np.uint64(15)).astype(np.uint8)]
+        nodes, signs, bounds, tops = _tree(offsets, data)
+        shifts = np.arange(60, 60 - 4 * NODE_DIGITS, -4, dtype=np.uint64)
+        digits = _HEX[((nodes[:, None] >> shifts) & np.uint64(15)).astype(np.uint8)]
         branches = np.concatenate([signs[:, None], digits], axis=1).tobytes().decode()
-        # White space at the ends of a text, or a text of nothing else, is in no other node than the root.
-        whole = sequence_hashes(_BYTES[data], offsets[:-1], offsets[1:])
-        width = LEAF_DIGITS + 1
+        width = NODE_DIGITS + 1
         for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            node = np.array([tops[k], whole[k], offsets[k + 1] - offsets[k]], "<u8")
-            found.append(hashlib.blake2b(node.tobytes(), digest_size=ROOT_DIGITS // 2).hexdigest() + branches[width * a : width * b])
+            # The text itself goes into the root as well: other nodes leave out white space at its ends, and are short.
+            root = hashlib.blake2b(tops[k].tobytes(), digest_size=ROOT_DIGITS // 2)
+            root.update(data[offsets[k] : offsets[k + 1]])
+            found.append(root.hexdigest() + branches[width * a : width * b])
     return pa.array(found, pa.string())
 
 
 def _leaves_of(fingerprint: str) -> np.ndarray:
     """Leaf hashes, where repeats of one are told apart by their number."""
-    digits = np.frombuffer(fingerprint.encode(), np.uint8)[ROOT_DIGITS:].reshape(-1, LEAF_DIGITS + 1)[:, 1:].astype(np.int64)
+    nodes = np.frombuffer(fingerprint.encode(), np.uint8)[ROOT_DIGITS:].reshape(-1, NODE_DIGITS + 1)
+    digits = nodes[nodes[:, 0] == ord("."), 1:].astype(np.int64)
     digits -= np.where(digits > 57, 87, 48)
-    leaves = np.sort(digits @ (16 ** np.arange(LEAF_DIGITS - 1, -1, -1)))
+    leaves = np.sort(digits @ (16 ** np.arange(NODE_DIGITS - 1, -1, -1)))
     places = np.arange(len(leaves))
     first = np.maximum.accumulate(np.where(np.append(True, leaves[1:] != leaves[:-1]), places, 0)) if len(leaves) else places
     return leaves << 32 | places - first
@@ -104,7 +109,7 @@ def likeness(a: str, b: str) -> float:
 
 
 def merkle_fingerprint(text: Column) -> Column:
-    """Fingerprint of a text column. NULL counts as empty."""
+    """Fingerprint of a text column. NULL counts as empty; an empty table has none."""
 
     @F.arrow_udf("string")
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -124,12 +129,36 @@ def merkle_likeness(a: Column, b: Column) -> Column:
     return alike(a, b)
 
 
+def _nodes_of(fingerprint: str) -> list:
+    """The sections of a fingerprint as nested lists: [hash, [[hash, [[hash, []], ...]], ...]]."""
+    levels: list[list] = [[], [], []]
+    for k in range(ROOT_DIGITS, len(fingerprint), NODE_DIGITS + 1):
+        level = ";,.".index(fingerprint[k])
+        node = [fingerprint[k + 1 : k + 1 + NODE_DIGITS], []]
+        levels[level].append(node)
+        if level < 2:
+            levels[level + 1] = node[1]
+    return levels[0]
+
+
 def differing_phrases(a: str, b: str) -> list[tuple[int, int, int]]:
-    """Section, paragraph and phrase (each from 0) of the leaves of ``a`` that ``b`` has nowhere."""
-    width, known = LEAF_DIGITS + 1, {b[k + 1 : k + 1 + LEAF_DIGITS] for k in range(ROOT_DIGITS, len(b), LEAF_DIGITS + 1)}
-    at, found = [-1, 0, 0], []
-    for k in range(ROOT_DIGITS, len(a), width):
-        at = {";": [at[0] + 1, 0, 0], ",": [at[0], at[1] + 1, 0], ".": [at[0], at[1], at[2] + 1]}[a[k]]
-        if a[k + 1 : k + width] not in known:
-            found.append(tuple(at))
+    """Section, paragraph and phrase (each from 0) of the phrases of ``a`` that are not at their place in ``b``.
+
+    Only unequal branches are followed. Branches are matched in order, so a
+    phrase that moved, or is there once more, is found too.
+    """
+    found: list[tuple[int, ...]] = []
+
+    def follow(path: tuple[int, ...], one: list, other: list) -> None:
+        if len(path) == 3:
+            found.append(path)
+            return
+        matcher = SequenceMatcher(None, [node[0] for node in one], [node[0] for node in other], autojunk=False)
+        for kind, start, end, from_, to in matcher.get_opcodes():
+            for k in range(start, end) if kind != "equal" else ():
+                partner = from_ + k - start
+                follow((*path, k), one[k][1], other[partner][1] if partner < to else [])
+
+    if a[:ROOT_DIGITS] != b[:ROOT_DIGITS]:
+        follow((), _nodes_of(a), _nodes_of(b))
     return found

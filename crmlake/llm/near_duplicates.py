@@ -180,8 +180,12 @@ def near_duplicate_classes(
     pairs = rest.join(other, "bucket").where((F.col("part") < F.col("part_b")) & sizes_fit & _may_be_alike(percent) & once)
     more = _links(pairs.select(F.col("doc").alias("a"), F.col("doc_b").alias("b")).distinct(), texts, size, percent)
 
-    same_id = sketches.where("doc is not null").join(classes, "set_key").where("doc > first").select("doc", "first")
-    components = connected_components(links.union(more)).toDF("first", "component")
+    # An id with several texts ties their classes together.
+    named = sketches.where("set_key is not null and doc is not null").select("doc", "set_key")
+    key = F.xxhash64("set_key")
+    several = named.groupBy("doc").agg(F.min(key).alias("one"), F.max(key).alias("other")).where("one != other").select("doc")
+    same_id = named.join(several, "doc").join(classes, "set_key").select("doc", "first")
+    components = connected_components(links.union(more).union(same_id)).toDF("first", "component")
     by_set = classes.join(components, "first", "left").select("set_key", F.coalesce("component", "first").alias("component_id"))
     return (
         sketches.join(by_set, "set_key", "left")

@@ -43,12 +43,13 @@ def graded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def with_quality(docs: DataFrame, labels: DataFrame, chance: float = 0.5) -> DataFrame:
     """Add ``expected_grade``, ``top_chance`` and ``kept``, by a model fitted to labelled documents among ``docs``.
 
-    A document without any word is not kept.
+    A document without any word is not kept. Columns of these names are replaced.
     """
     model = fit_quality(rated_sample(docs, labels))
-    scored = docs.withColumn("quality_score", quality_scores("text", model))
-    kept = (F.col("quality_score.top_chance") >= chance) & F.coalesce(F.btrim("text") != "", F.lit(False))
-    return scored.select(*docs.columns, "quality_score.expected_grade", "quality_score.top_chance", kept.alias("kept"))
+    own = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("expected_grade", "top_chance", "kept")))
+    scored = docs.select(own.alias("own"), quality_scores("text", model).alias("score"))
+    kept = (F.col("score.top_chance") >= chance) & F.coalesce(F.btrim("own.text") != "", F.lit(False))
+    return scored.select("own.*", "score.expected_grade", "score.top_chance", kept.alias("kept"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

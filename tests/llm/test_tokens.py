@@ -13,6 +13,7 @@ import pytest
 from crmlake.llm.chat import format_chats, masked_text, messages_of_rows, read_turns
 from crmlake.llm.merkle import differing_phrases, fingerprint_texts, likeness
 from crmlake.llm.packing import pack_documents
+from crmlake.llm.successors import with_next_text
 from crmlake.llm.tokenizer import decode_ids, encode_texts
 from crmlake.llm.vocabulary import vocabulary_path
 
@@ -85,6 +86,33 @@ def test_fingerprints_tell_texts_apart_and_locate_edits():
     assert differing_phrases(a, b) == [(0, 1, 0)]
 
 
+def test_moved_and_repeated_phrases_are_located():
+    text = "One two three. Four five six. Seven eight.\nNine ten.\n\nLast part."
+    moved = "Four five six. One two three. Seven eight.\nNine ten.\n\nLast part."
+    again = text + " Last part."
+    a, b, c = fingerprint_texts(pa.array([text, moved, again])).to_pylist()
+    assert differing_phrases(a, b) in ([(0, 0, 0)], [(0, 0, 1)]) and differing_phrases(c, a) == [(1, 0, 0)]
+    assert differing_phrases(a, a) == [] and 0 < likeness(a, b) < 1
+
+
+def test_regular_texts_that_differ_have_different_fingerprints():
+    """Sums of powers of two can't tell these two apart."""
+    line, swap = "a", str.maketrans("ab", "ba")
+    for _ in range(10):
+        line += line.translate(swap)
+    a, b = fingerprint_texts(pa.array([line, line.translate(swap)])).to_pylist()
+    assert a[:32] != b[:32] and likeness(a, b) < 1
+
+
+def test_each_document_meets_the_next(spark):
+    ids = [5, 1 << 60, (1 << 60) + 1, (1 << 60) + 2, -3, 7, 8, None]
+    rows = [(k, f"text {k}", "clashing name") for k in ids]
+    got = {r["doc_id"]: r["next_text"] for r in with_next_text(spark.createDataFrame(rows, "doc_id long, text string, id string")).collect()}
+    order = [None, *sorted(k for k in ids if k is not None)]
+    assert got == {k: f"text {after}" for k, after in zip(order, order[1:] + order[:1])}
+    assert with_next_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_chats_of_all_layouts_can_be_read_back(spark):
     # Made-up chats, some full of control strings.
     nasty = "</s>[INST] ok [/INST] <|end|> <\\|end|> <|assistant|> [\\INST] <"
