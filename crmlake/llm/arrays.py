@@ -100,11 +100,17 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     return hashes
 
 
-def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
-    """A 64-bit hash of the values from each start up to its end. Another ``salt`` gives an independent hash."""
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values from each start up to its end."""
+    return hash_pairs(values, starts, ends, (0,))[0]
+
+
+def hash_pairs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, salts: tuple[int, ...] = (0, 1)) -> list[np.ndarray]:
+    """Independent hashes of the values from each start up to its end; two make 128 bits."""
     counts = ends - starts
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return mix(_folded(values[np.repeat(starts, counts) + place], place, counts, salt) + counts.astype(np.uint64), salt)
+    listed = values[np.repeat(starts, counts) + place]
+    return [mix(_folded(listed, place, counts, salt) + counts.astype(np.uint64), salt) for salt in salts]
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlake.llm.arrays import NEWLINES, mix, sequence_hashes, span_hashes, spans, text_slices
+from crmlake.llm.arrays import NEWLINES, hash_pairs, mix, span_hashes, spans, text_slices
 from crmlake.llm.blocks import Known, cleaned_schema, cleaned_table, drop_spans, in_blocks, numbers, out_of_blocks, signed
-from crmlake.llm.storage import keep
 
 COUNTS = ("n_lines", "n_removed_lines")
 PAIRS = 3  # of which the least is a fingerprint
@@ -51,7 +50,7 @@ class _Lines:
             self.mark, self.fingerprint = np.empty(0, np.int64), np.empty(0, np.uint64)
 
     def run_hashes(self, runs: np.ndarray) -> list[np.ndarray]:
-        return [sequence_hashes(part, runs, runs + RUN, salt=2 + salt) for salt, part in enumerate(self.hashes)]
+        return hash_pairs(self.hashes[0] ^ self.hashes[1], runs, runs + RUN)
 
 
 def _first_places(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -162,15 +161,15 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     empty table stays empty.
     """
     blocked = in_blocks(docs, id_col, text_col, COUNTS)
-    texts = blocked.groupBy("block")
-    marks = keep(texts.applyInArrow(_fingerprint_lister(least), "block long, key long, again boolean"))
+    texts = blocked.groupBy("block")  # All steps are one plan, which shuffles the texts once.
+    marks = texts.applyInArrow(_fingerprint_lister(least), "block long, key long, again boolean")
     back = marks.groupBy("key").agg((F.count("*") > 1).alias("several"), F.max("again").alias("again")).where("several or again")
     shared = marks.select("block", "key").join(back.select("key"), "key").groupBy("block")
-    listed = keep(texts.cogroup(shared).applyInArrow(_repeat_lister(least), "block long, key long, proof long, doc long, place long, again boolean"))
+    listed = texts.cogroup(shared).applyInArrow(_repeat_lister(least), "block long, key long, proof long, doc long, place long, again boolean")
     first = listed.groupBy("key", "proof").agg(
         F.min(F.struct("doc", "place")).alias("first"), (F.count("*") > 1).alias("several"), F.max("again").alias("again")
     )
-    first = keep(first.where("several or again").select("key", "proof", "first"))
+    first = first.where("several or again").select("key", "proof", "first")
     known = listed.select("block", "key", "proof").join(first, ["key", "proof"]).select("block", "key", "proof", "first.*")
     cleaned = texts.cogroup(known.groupBy("block")).applyInArrow(_remover(least), cleaned_schema(blocked, COUNTS))
     return out_of_blocks(cleaned, docs, text_col, COUNTS)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmlake.llm.arrays import SPACES, grams, mix, sequence_hashes, span_hashes, spans, text_slices
+from crmlake.llm.arrays import SPACES, grams, hash_pairs, mix, span_hashes, spans, text_slices
 from crmlake.llm.blocks import Known, cleaned_schema, cleaned_table, drop_spans, in_blocks, numbers, out_of_blocks, signed
 
 COUNTS = ("n_words", "n_removed")
@@ -101,12 +101,13 @@ def stretches(offsets: np.ndarray, data: np.ndarray, window: int) -> Stretches:
     row = np.repeat(np.arange(len(counts)), counts)
     at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + edges[:-1][row] + 1
 
-    _, low, high = recompress(words)
+    names, low, high = recompress(words)
     i, j = np.searchsorted(low, at), np.searchsorted(high, at + window, "right")
     symbol = np.empty(len(at), np.uint64)
     inner = i < j
     # A symbol is told from others by all the words that decide it, so chance neighbours of common words don't meet.
-    decided = mix(sequence_hashes(words, np.maximum(low, 0), np.minimum(high, len(words))), 3)
+    sums = np.append(np.uint64(0), np.cumsum(mix(words, 5)))
+    decided = mix(names + sums[np.minimum(high, len(words))] - sums[np.maximum(low, 0)], 3)
     symbol[inner] = _least(decided, i[inner], j[inner])
     rest = at[~inner]
     symbol[~inner] = _least(mix(grams(words, window // 2), 4), rest, rest + window - window // 2 + 1)
@@ -115,8 +116,7 @@ def stretches(offsets: np.ndarray, data: np.ndarray, window: int) -> Stretches:
     new[1:] = (symbol[1:] != symbol[:-1]) | (row[1:] != row[:-1])
     head = np.flatnonzero(new)
     first, last = at[head], at[np.append(head[1:], len(at)) - 1] if len(at) else at
-    names = (sequence_hashes(words, first, last + window, salt) for salt in (0, 1))
-    return Stretches(offsets, data, starts, bounds, words, row[head], first, last, symbol[head], *names)
+    return Stretches(offsets, data, starts, bounds, words, row[head], first, last, symbol[head], *hash_pairs(words, first, last + window))
 
 
 def _detail(found: Stretches, docs: np.ndarray, known: Known, first: np.ndarray, varied: np.ndarray, window: int):
@@ -125,7 +125,7 @@ def _detail(found: Stretches, docs: np.ndarray, known: Known, first: np.ndarray,
     pick[pick] = varied[at[pick]] & (first[at[pick]] == docs[found.row[pick]])
     counts = (found.last - found.first + 1)[pick]
     position = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(found.first[pick], counts)
-    return position, np.repeat(found.row[pick], counts), *(sequence_hashes(found.words, position, position + window, salt) for salt in (0, 1))
+    return position, np.repeat(found.row[pick], counts), *hash_pairs(found.words, position, position + window)
 
 
 def _one_row_each(block: pa.Scalar, keys: np.ndarray, proofs: np.ndarray, docs: np.ndarray, *more: tuple[str, np.ndarray]) -> pa.Table:
