@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -14,7 +15,7 @@ from crmlake.functions.text import word_set
 from crmlake.operators.similarity import near_duplicate_pairs
 from crmlake.plans import entities as E
 from crmlake.plans.inputs import current
-from crmlake.session import ensure_checkpoint_dir, published_root
+from crmlake.session import ensure_checkpoint_dir, published_root, shared_root
 from crmlake.sources.tables import publish, refuse_input_destination
 
 log = logging.getLogger(__name__)
@@ -77,7 +78,7 @@ def held_out(cases: DataFrame) -> F.Column:
 def train_reason_classifier(cases: DataFrame) -> tuple[PipelineModel, float]:
     """Fit on labelled cases except the held-out ones; return the model and held-out accuracy."""
     labelled = _with_text(cases.where(F.col("main_reason__c").isNotNull()))
-    model = reason_pipeline().fit(labelled.where(~held_out(labelled)))
+    model = _stored(reason_pipeline().fit(labelled.where(~held_out(labelled))), cases.sparkSession)
     # A reason that only held-out cases have has no label in the model; compared as text it is a miss.
     scored = _named_reasons(model, labelled.where(held_out(labelled)))
     result = scored.agg(
@@ -87,6 +88,17 @@ def train_reason_classifier(cases: DataFrame) -> tuple[PipelineModel, float]:
     return model, accuracy
 
 
+def _stored(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model, written to the shared folder and read again.
+
+    A model that was just fitted holds a training summary with the session in
+    it, which can't be sent to executors once the session has observed a query.
+    """
+    path = f"{shared_root(spark)}/case_reason_model-{uuid.uuid4().hex}"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def _named_reasons(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """Cases with the reason that the model gives them; their own is not looked at."""
     predicted = PipelineModel(stages=model.stages[1:]).transform(cases)
