@@ -62,10 +62,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def source_label(source_dir: str) -> str:
-    """Folder name for what is made from one source folder."""
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", source_dir.strip("/")) or "root"
+    """Folder name for what is made from one source folder, different for each."""
+    readable = re.sub(r"[^A-Za-z0-9._-]+", "_", source_dir.strip("/")) or "root"
+    return f"{readable}-{zlib.crc32(source_dir.encode()):08x}"
 
 
 def published_root(spark: SparkSession, source_dir: str) -> str:
     """Default folder for tables published from a source: each source has its own, so runs on others leave it alone."""
-    return f"{shared_root(spark)}/published/{source_label(source_dir)}-{zlib.crc32(source_dir.encode()):08x}"
+    return f"{shared_root(spark)}/published/{source_label(source_dir)}"

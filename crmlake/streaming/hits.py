@@ -17,18 +17,13 @@ from crmlake.operators.graph import materialize
 from crmlake.plans import entities as E
 from crmlake.plans.inputs import current, product_users
 from crmlake.plans.reports import HIT_KEY, resolve_hits, typed_hits
-from crmlake.session import prepare, shared_root, source_label
+from crmlake.session import prepare
 from crmlake.sources.tables import publish, read_published
-from crmlake.streaming.sources import latest_version, stream_table, version_path
+from crmlake.streaming.sources import latest_version, stream_folders, stream_table, version_path
 
 _HOUR_MICROS = 3_600_000_000
 
 
-def _folders(spark: SparkSession, name: str, source_dir: str, run: str | None) -> tuple[str, str]:
-    base = f"{shared_root(spark)}/streams/{name}/{run or source_label(source_dir)}"
-    return f"{base}/tables", f"{base}/checkpoint"
-
-
 def _hits_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/web_hits.parquet"
 
@@ -52,7 +47,7 @@ def streaming_hits_hourly(spark: SparkSession, source_dir: str, run: str | None
     them into a new version of the hour table.
     """
     prepare(spark)
-    tables, checkpoint = _folders(spark, "streaming_hits_hourly", source_dir, run)
+    tables, checkpoint = stream_folders(spark, "streaming_hits_hourly", source_dir, run)
     root = f"{tables}/hourly"
     progress: dict[str, int] = {}
 
@@ -87,7 +82,7 @@ def streaming_community_hits(spark: SparkSession, source_dir: str, run: str | No
     checkpoint, so a restart neither loses nor repeats rows.
     """
     prepare(spark)
-    tables, checkpoint = _folders(spark, "streaming_community_hits", source_dir, run)
+    tables, checkpoint = stream_folders(spark, "streaming_community_hits", source_dir, run)
     out = f"{tables}/community_hits"
     deduped = typed_hits(stream_table(spark, _hits_path(source_dir))).dropDuplicates(list(HIT_KEY))
     users = materialize(current(spark, source_dir, E.USERS).select("id", "userid__c"))

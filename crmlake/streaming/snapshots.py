@@ -24,9 +24,9 @@ from crmlake.operators.columns import drop_ingestion_columns
 from crmlake.operators.latest import latest_per_key, newest_first
 from crmlake.plans import entities as E
 from crmlake.plans.entities import VERSION_COLUMNS, EntitySpec, type_columns
-from crmlake.session import prepare, shared_root, source_label
+from crmlake.session import prepare
 from crmlake.sources.tables import publish, read_published
-from crmlake.streaming.sources import latest_version, stream_table, version_path
+from crmlake.streaming.sources import latest_version, stream_folders, stream_table, version_path
 
 Derived = Mapping[str, Callable[[DataFrame], DataFrame]]
 
@@ -81,14 +81,9 @@ def run_to_end(spark: SparkSession, raw_path: str, spec: EntitySpec, table_root:
     return read_published(spark, version_path(root, last)) if last is not None else latest_version(spark, root)
 
 
-def _stream_folder(spark: SparkSession, name: str, source_dir: str, run: str | None) -> tuple[str, str]:
-    base = f"{shared_root(spark)}/streams/{name}/{run or source_label(source_dir)}"
-    return f"{base}/tables", f"{base}/checkpoint"
-
-
 def streaming_case_snapshot(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Maintain the case snapshot from streamed case extracts; return it once caught up."""
-    tables, checkpoint = _stream_folder(spark, "streaming_case_snapshot", source_dir, run)
+    tables, checkpoint = stream_folders(spark, "streaming_case_snapshot", source_dir, run)
     raw_path = f"{source_dir.rstrip('/')}/{E.CASES.table}.parquet"
     return run_to_end(spark, raw_path, E.CASES, tables, checkpoint)
 
@@ -104,7 +99,7 @@ def open_cases_by_status(snapshot: DataFrame) -> DataFrame:
 
 def streaming_open_case_counts(spark: SparkSession, source_dir: str, run: str | None = None) -> DataFrame:
     """Live open-case counts per status, refreshed with every streamed batch."""
-    tables, checkpoint = _stream_folder(spark, "streaming_open_case_counts", source_dir, run)
+    tables, checkpoint = stream_folders(spark, "streaming_open_case_counts", source_dir, run)
     raw_path = f"{source_dir.rstrip('/')}/{E.CASES.table}.parquet"
     return run_to_end(
         spark, raw_path, E.CASES, tables, checkpoint, derived={"open_case_counts": open_cases_by_status},

@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmlake.session import shared_root, source_label
 from crmlake.sources.tables import read_history
 
 VERSION_COLUMN = "batch"
 
 
+def stream_folders(spark: SparkSession, name: str, source_dir: str, run: str | None) -> tuple[str, str]:
+    """Where a stream keeps its tables and its checkpoint; each source, or named run, has its own."""
+    base = f"{shared_root(spark)}/streams/{name}/{run or source_label(source_dir)}"
+    return f"{base}/tables", f"{base}/checkpoint"
+
+
 def stream_table(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a Parquet folder (or single file) as a stream with the merged schema of its current files.
 
