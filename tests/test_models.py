@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -38,6 +39,19 @@ def test_near_duplicates_match_brute_force(spark):
         assert got[k] == pytest.approx(v)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_no_near_duplicate_is_missed_at_any_threshold(spark, threshold):
+    draw = random.Random(7)
+    base = [f"w{i}" for i in range(40)]
+    # Copies of one text with some words left out and others put in.
+    docs = {f"d{k:02}": set(draw.sample(base, draw.randint(5, 40))) | {f"x{draw.randint(0, 9)}"} for k in range(80)}
+    docs |= {"e1": docs["d01"], "e2": {"one"}, "e3": {"one"}, "e4": {"one", "two"}}
+    df = spark.createDataFrame([(k, list(v)) for k, v in docs.items()], "id string, words array<string>")
+    got = sorted((r["a"], r["b"], r["similarity"]) for r in near_duplicate_pairs(df, "id", "words", threshold).collect())
+    alike = ((a, b, len(docs[a] & docs[b]) / len(docs[a] | docs[b])) for a, b in itertools.combinations(sorted(docs), 2))
+    assert got == [pair for pair in alike if pair[2] >= threshold]
+
+
 def test_similar_case_pairs_find_every_true_pair(spark, medium_dir):
     cases = inputs.current(spark, medium_dir, E.CASES).select("id", "description").cache()
     got = {(r["case_a"], r["case_b"]): r["similarity"] for r in case_text.similar_case_pairs(cases).collect()}
