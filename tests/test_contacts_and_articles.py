@@ -18,7 +18,7 @@ from crmlake.plans.articles import article_suggestions
 from crmlake.plans.contacts import contact_duplicates, visits_with_case
 from crmlake.plans.erasure import erase_deleted_contacts
 from crmlake.plans.inputs import current
-from crmlake.sources.tables import read_published, table_path
+from crmlake.sources.tables import publish_catalog_table, read_published, table_path
 
 
 def test_dates_may_be_whole_months_or_carry_a_time(spark):
@@ -88,6 +88,22 @@ def test_suggestions_equal_a_comparison_of_all_texts(spark):
         assert rows == sorted(_closest_by_hand(cases, articles, 3))
 
 
+def test_one_file_is_written_without_shuffling_all_rows_to_a_task(spark, scratch, monkeypatch):
+    database = f"one_file_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/{database}'")
+    rows = spark.range(1000, numPartitions=4)
+
+    def refuse(*_):
+        raise AssertionError("all rows go through one shuffle partition")
+
+    monkeypatch.setattr(type(rows), "repartition", refuse)
+    for frame in (rows, rows.where("id < 10"), rows.where("id < 0")):  # Each replaces the one before.
+        publish_catalog_table(frame, database, "numbers", 1)
+        written = spark.table(f"{database}.numbers")
+        assert sorted(written.collect()) == sorted(frame.collect()) and len(written.inputFiles()) == 1
+    assert [table.name for table in spark.catalog.listTables(database)] == ["numbers"]
+
+
 def test_deleted_contacts_leave_no_text_and_no_gap(spark, small_dir, scratch):
     counts = {r["table_name"]: r for r in erase_deleted_contacts(spark, small_dir, scratch).collect()}
     gone = {r["id"] for r in current(spark, small_dir, E.CONTACTS).where("isdeleted").collect()}
