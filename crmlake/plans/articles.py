@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,10 @@ ARTICLE_PAGES = "/articles/"
 # Texts per block of the comparison, and words per step within a pair of blocks.
 BLOCK_TEXTS = 1024
 BLOCK_WORDS = 4096
+# Blocks of cases and of articles that one task compares.
+CASE_BLOCKS, ARTICLE_BLOCKS = 4, 32
+# More than sums of the same weights in another order can differ by.
+ROUNDING = 1e-11
 
 
 def published(articles: DataFrame) -> DataFrame:
@@ -77,42 +84,83 @@ def _unit_vectors(counts: DataFrame, spread: DataFrame, articles: int) -> DataFr
     )
 
 
-def _matrix(texts: pd.DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and weight of every word of ``texts`` that is in the sorted vocabulary."""
-    words, weights = np.concatenate(texts["words"].to_numpy()), np.concatenate(texts["weights"].to_numpy())
+def _packed(texts: pd.DataFrame) -> pd.DataFrame:
+    """A block of texts as one row: their ids, the words they have, and per text and word a weight."""
+    vocabulary, columns = np.unique(np.concatenate(texts["words"].to_numpy()), return_inverse=True)
     rows = np.repeat(np.arange(len(texts)), texts["words"].map(len))
-    known = np.isin(words, vocabulary)
-    return rows[known], np.searchsorted(vocabulary, words[known]), weights[known]
+    arrays = {"vocabulary": vocabulary, "rows": rows.astype(np.int32), "columns": columns.astype(np.int32),
+              "weights": np.concatenate(texts["weights"].to_numpy())}
+    return pd.DataFrame({"ids": [texts["id"].tolist()]} | {name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _blocks(vectors: DataFrame, texts: int, block_texts: int, task_blocks: int) -> DataFrame:
+    """The vectors in blocks of about ``block_texts``, one row each, with ``task_blocks`` of them per partition."""
+    count = max(1, math.ceil(texts / block_texts))
+    blocks = vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(count))).applyInPandas(
+        _packed, "ids array<string>, vocabulary binary, rows binary, columns binary, weights binary"
+    )
+    return materialize(blocks.repartition(math.ceil(count / task_blocks)))
+
+
+def _unpacked(block: dict) -> dict:
+    kinds = {"vocabulary": np.int64, "rows": np.int32, "columns": np.int32, "weights": np.float64}
+    return {"ids": np.array(block["ids"], object)} | {name: np.frombuffer(block[name], kind) for name, kind in kinds.items()}
+
+
+def _matrix(block: dict, words: np.ndarray) -> np.ndarray:
+    """Weights of the sorted ``words`` in each text of the block."""
+    places = np.searchsorted(words, block["vocabulary"]).clip(max=len(words) - 1)
+    known = (words[places] == block["vocabulary"])[block["columns"]]
+    matrix = np.zeros((len(block["ids"]), len(words)))
+    matrix[block["rows"][known], places[block["columns"][known]]] = block["weights"][known]
+    return matrix
+
+
+def _scores(cases: dict, articles: dict) -> np.ndarray:
+    """Cosine of every case with every article."""
+    shared = np.intersect1d(cases["vocabulary"], articles["vocabulary"], assume_unique=True)
+    scores = np.zeros((len(cases["ids"]), len(articles["ids"])))
+    # A slice of the vocabulary at a time keeps the matrices small, however long the texts.
+    for start in range(0, len(shared), BLOCK_WORDS):
+        words = shared[start : start + BLOCK_WORDS]
+        scores += _matrix(cases, words) @ _matrix(articles, words).T
+    return scores
+
+
+def _closer(best: pd.DataFrame, cases: dict, articles: dict, n: int) -> pd.DataFrame:
+    """The ``n`` closest articles of each case among those found so far and a block of others."""
+    scores = _scores(cases, articles)
+    # A case that has n articles already takes only others that are at least as close as the last of them.
+    last = best.groupby("case")["score"].agg(["size", "min"])
+    last = last["min"][last["size"] == n]
+    least = np.zeros(len(scores))
+    least[last.index] = last
+    if len(last) < len(scores) and scores.shape[1] > n:
+        least = np.maximum(least, np.partition(scores, -n, axis=1)[:, -n])
+    case, article = np.nonzero(scores >= least[:, None] - ROUNDING)
+    # Equal texts must tie, whatever the order of summation.
+    found = pd.DataFrame({"case": case, "articleid": articles["ids"][article], "score": scores[case, article].round(12)})
+    found = found[found["score"] > 0]
+    if found.empty:
+        return best
+    ranked = pd.concat([best, found]).sort_values(["case", "score", "articleid"], ascending=[True, False, True])
+    return ranked.groupby("case").head(n)
 
 
 def _closest(n: int):
-    """Compare a block of cases with a block of articles; the ``n`` closest articles of each case."""
-
-    def compare(cases: pd.DataFrame, articles: pd.DataFrame) -> pd.DataFrame:
-        if cases.empty or articles.empty:
-            return pd.DataFrame()
-        articles = articles.sort_values("id", ignore_index=True)
-        vocabulary = np.intersect1d(np.concatenate(cases["words"].to_numpy()), np.concatenate(articles["words"].to_numpy()))
-        sides = [(len(side), *_matrix(side, vocabulary)) for side in (cases, articles)]
-        scores = np.zeros((len(cases), len(articles)))
-        # A slice of the vocabulary at a time keeps the matrices small, however long the texts.
-        for start in range(0, len(vocabulary), BLOCK_WORDS):
-            dense = []
-            for size, rows, columns, weights in sides:
-                part = (columns >= start) & (columns < start + BLOCK_WORDS)
-                dense.append(np.zeros((size, BLOCK_WORDS)))
-                dense[-1][rows[part], columns[part] - start] = weights[part]
-            scores += dense[0] @ dense[1].T
-        # Equal texts must tie, whatever the order of summation.
-        scores = scores.round(12)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-        closeness = np.take_along_axis(scores, best, axis=1).ravel()
-        alike = closeness > 0
-        return pd.DataFrame({
-            "caseid": np.repeat(cases["id"].to_numpy(object), best.shape[1])[alike],
-            "articleid": articles["id"].to_numpy(object)[best.ravel()[alike]],
-            "score": closeness[alike],
-        })
+    """Compare pairs of blocks; the ``n`` closest articles of each case, for each run of pairs with the same cases."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = ((batch["cases"][k].as_py(), batch["articles"][k].as_py()) for batch in batches for k in range(len(batch)))
+        for _, run in groupby(pairs, lambda pair: pair[0]["ids"]):
+            best, cases = pd.DataFrame({"case": np.array([], int), "articleid": np.array([], object), "score": np.array([], float)}), None
+            for case_block, article_block in run:
+                cases = cases or _unpacked(case_block)
+                best = _closer(best, cases, _unpacked(article_block), n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(cases["ids"][best["case"]], pa.string()), pa.array(best["articleid"], pa.string()), pa.array(best["score"], pa.float64())],
+                ["caseid", "articleid", "score"],
+            )
 
     return compare
 
@@ -123,7 +171,8 @@ def article_suggestions(cases: DataFrame, articles: DataFrame, n: int = 3, block
     Closeness is the cosine of word weights. Support texts share most of
     their words, so looking articles up by word would list nearly every pair
     many times over; instead blocks of cases meet blocks of articles, and
-    only the closest of each block are written out.
+    only the closest are written out. Each block is stored once: the tasks
+    read the blocks that they compare, so no text is copied for each pair.
     """
     online = published(articles).select("id", "title", "body__c")
     article_words = materialize(_word_counts(online, "title", "body__c"))
@@ -133,21 +182,9 @@ def article_suggestions(cases: DataFrame, articles: DataFrame, n: int = 3, block
     case_vectors = materialize(_unit_vectors(_word_counts(open_cases, "subject", "description"), spread, total))
     article_vectors = _unit_vectors(article_words, spread, total)
 
-    case_blocks = max(1, math.ceil(case_vectors.count() / block_texts))
-    article_blocks = max(1, math.ceil(total / block_texts))
-
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    keys = ["case_block", "article_block"]
-    left = case_vectors.select("*", own(case_blocks).alias(keys[0]), every(article_blocks).alias(keys[1]))
-    right = article_vectors.select("*", every(case_blocks).alias(keys[0]), own(article_blocks).alias(keys[1]))
-    close = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
-        _closest(n), "caseid string, articleid string, score double"
-    )
+    left = _blocks(case_vectors, case_vectors.count(), block_texts, CASE_BLOCKS).select(F.struct("*").alias("cases"))
+    right = _blocks(article_vectors, total, block_texts, ARTICLE_BLOCKS).select(F.struct("*").alias("articles"))
+    close = left.crossJoin(right).mapInArrow(_closest(n), "caseid string, articleid string, score double")
     ranked = top_n_per_group(close, ["caseid"], [F.col("score").desc(), F.col("articleid").asc()], n)
     return ranked.select("caseid", "rank", "articleid", "score")
 

@@ -88,6 +88,19 @@ def test_suggestions_equal_a_comparison_of_all_texts(spark):
         assert rows == sorted(_closest_by_hand(cases, articles, 3))
 
 
+def test_texts_are_not_copied_for_each_block_they_meet(spark, capsys):
+    texts = spark.createDataFrame([(f"t{i}", f"word{i % 3} other", "text") for i in range(9)], "id string, a string, b string")
+    cases = texts.select("id", F.col("a").alias("subject"), F.col("b").alias("description"), F.lit(None).alias("closeddate"))
+    articles = texts.select("id", F.col("a").alias("title"), F.col("b").alias("body__c"), F.lit("Online").alias("publishstatus"))
+    found = article_suggestions(cases, articles, block_texts=2)
+    found.explain()
+    assert "explode" not in capsys.readouterr().out
+    # Each text is in three articles; the word that it shares with them is its only one with a weight.
+    assert sorted((r["caseid"], r["rank"], r["articleid"]) for r in found.collect()) == [
+        (f"t{i}", rank, f"t{i % 3 + 3 * (rank - 1)}") for i in range(9) for rank in (1, 2, 3)
+    ]
+
+
 def test_one_file_is_written_without_shuffling_all_rows_to_a_task(spark, scratch, monkeypatch):
     database = f"one_file_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch}/{database}'")
